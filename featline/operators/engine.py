@@ -65,16 +65,26 @@ _NEEDS = {
     "skew": {"n", "mu", "m2", "m3", "mn", "mx"},
     "first": {"fo"},
     "last": {"lo"},
+    "last_time": {"lo"},
     "num_flips": {"nf", "nl", "fl"},
     "geomean": {"n", "lg", "nz", "ng", "mn"},
     "gradient": {"n", "mu", "gx", "cxx", "cxy", "tmin", "tmax"},
 }
 
 
-def window_start(label_time: Column, w: Window) -> Column:
+def window_start(label_time: Column, w: Window) -> Column | None:
+    """Exclusive lower bound of the window; None for the whole history."""
+    if not w.bounded:
+        return None
     return minus_months(label_time, w.n) if w.unit == "month" else minus_days(label_time, w.n)
 
 
+def in_window(fact_time: Column, label_time: Column, w: Window) -> Column:
+    start = window_start(label_time, w)
+    cond = fact_time < label_time
+    return cond if start is None else cond & (fact_time > start)
+
+
 def bucket_of(ts: Column, granularity: str) -> Column:
     return month_index(ts) if granularity == "month" else day_index(ts)
 
@@ -212,15 +222,15 @@ def range_join(keys: DataFrame, facts: DataFrame, windows: list[Window]) -> Data
     sort-merge (or broadcast) join on entity.
     """
     starts = [window_start(F.col("label_time"), w) for w in windows]
-    lo = starts[0] if len(starts) == 1 else F.least(*starts)
-    k = keys.select("entity", "label_time", lo.alias("_lo"))
     fr = facts.withColumnRenamed("entity", "_fe")
-    return k.join(
-        fr,
-        (F.col("_fe") == F.col("entity"))
-        & (F.col("fact_time") > F.col("_lo"))
-        & (F.col("fact_time") < F.col("label_time")),
-    ).drop("_fe", "_lo")
+    cond = (F.col("_fe") == F.col("entity")) & (F.col("fact_time") < F.col("label_time"))
+    if any(s is None for s in starts):
+        k = keys.select("entity", "label_time")
+    else:
+        lo = starts[0] if len(starts) == 1 else F.least(*starts)
+        k = keys.select("entity", "label_time", lo.alias("_lo"))
+        cond = cond & (F.col("fact_time") > F.col("_lo"))
+    return k.join(fr, cond).drop("_fe", "_lo")
 
 
 def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -231,8 +241,8 @@ def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFram
     for feat in spec.features:
         if not feat.applies:
             continue
-        inw = (F.col("attribute") == feat.attribute) & (
-            F.col("fact_time") > window_start(F.col("label_time"), feat.window)
+        inw = (F.col("attribute") == feat.attribute) & in_window(
+            F.col("fact_time"), F.col("label_time"), feat.window
         )
         v, x, xt = F.when(inw, F.col("value")), F.when(inw, F.col("x")), F.when(inw, F.col("_xt"))
         pos = F.when(inw, F.struct("fact_time", "seq", "value"))
@@ -256,6 +266,8 @@ def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFram
             c = F.min(pos)["value"]
         elif a == "last":
             c = F.max(pos)["value"]
+        elif a == "last_time":
+            c = F.max(pos)["fact_time"]
         elif a == "geomean":
             nz = F.count(F.when(x == 0, 1))
             ng = F.count(F.when(x < 0, 1))
@@ -490,6 +502,8 @@ def finish(agg: str, s: Column) -> Column:
         return s["fo"]["v"]
     if agg == "last":
         return s["lo"]["v"]
+    if agg == "last_time":
+        return s["lo"]["t"]
     n = s["n"]
     if agg == "sum":
         return F.when(n > 0, s["sm"])
@@ -567,6 +581,7 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
                 F.lit(1 << widx[w]).cast("long").alias("_mask"),
             )
             for w in wins
+            if w.bounded
         ]
         bounds = reduce(DataFrame.unionByName, [prefix_rows, *suffix_rows])
         bounds = bounds.select(
@@ -640,20 +655,32 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
             *[exprs[k_].alias(k_) for k_ in fields]
         )
         lb = bucket_of(F.col("label_time"), gran)
-        sb = {w: bucket_of(window_start(F.col("label_time"), w), gran) for w in wins}
-        lo = reduce(F.least, list(sb.values())) + 1 if len(wins) > 1 else list(sb.values())[0] + 1
-        hi = lb - 1
-        span = k.select(
-            "entity",
-            "label_time",
-            "attribute",
-            *[sb[w].alias(f"_sb{widx[w]}") for w in wins],
-            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("_b"),
-        )
-        mask = reduce(
-            lambda a, b: a + b,
-            [F.when(F.col("_b") > F.col(f"_sb{widx[w]}"), F.lit(1 << widx[w])).otherwise(F.lit(0)) for w in wins],
-        )
+        bounded = [w for w in wins if w.bounded]
+        sb = {w: bucket_of(window_start(F.col("label_time"), w), gran) for w in bounded}
+        bits = [
+            F.when(F.col("_b") > F.col(f"_sb{widx[w]}"), F.lit(1 << widx[w])).otherwise(F.lit(0)) for w in bounded
+        ] + [F.lit(1 << widx[w]) for w in wins if not w.bounded]
+        mask = reduce(lambda a, b: a + b, bits)
+        starts = [sb[w].alias(f"_sb{widx[w]}") for w in bounded]
+        if len(bounded) == len(wins):
+            lo = (reduce(F.least, list(sb.values())) if len(sb) > 1 else list(sb.values())[0]) + 1
+            hi = lb - 1
+            span = k.select(
+                "entity",
+                "label_time",
+                "attribute",
+                *starts,
+                F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("_b"),
+            )
+        else:
+            # Whole history: every bucket of the entity before L's bucket.  The
+            # bucket table has at most one row per month of history per key.
+            kb = k.select("entity", "label_time", "attribute", lb.alias("_lb"), *starts)
+            bk = buckets.select(F.col("entity").alias("_be"), F.col("attribute").alias("_ba"), "_b")
+            span = kb.join(
+                bk,
+                (F.col("_be") == F.col("entity")) & (F.col("_ba") == F.col("attribute")) & (F.col("_b") < F.col("_lb")),
+            ).drop("_be", "_ba", "_lb")
         span = span.select("entity", "label_time", "attribute", "_b", mask.cast("long").alias("_mask"))
         whole = span.join(buckets, ["entity", "attribute", "_b"]).select(
             "entity",

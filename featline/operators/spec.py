@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 
 # The nine aggregates a job may request by name.
 CORE_AGGREGATES = ("count", "sum", "mean", "min", "max", "stddev", "skew", "first", "last")
-# Further aggregates: geometric mean, least-squares trend per day, value changes.
-EXTRA_AGGREGATES = ("geomean", "gradient", "num_flips")
+# Further aggregates: geometric mean, least-squares trend per day, value changes,
+# and the time of the latest fact (for recency and as-of lookups).
+EXTRA_AGGREGATES = ("geomean", "gradient", "num_flips", "last_time")
 AGGREGATE_ALIASES = {"std_dev": "stddev", "slope": "gradient"}
 ALL_AGGREGATES = CORE_AGGREGATES + EXTRA_AGGREGATES
 
@@ -33,19 +34,28 @@ class SpecError(ValueError):
 
 @dataclass(frozen=True)
 class Window:
-    """A lookback of ``n`` calendar months or days, open at both ends."""
+    """A lookback of ``n`` calendar months or days, open at both ends.
+
+    Unit ``all`` is the whole history before the label time.
+    """
 
     n: int
     unit: str = "month"
 
     def __post_init__(self):
-        if self.unit not in ("month", "day"):
+        if self.unit not in ("month", "day", "all"):
             raise SpecError(f"unknown window unit {self.unit!r}")
-        if int(self.n) < 1:
+        if self.unit != "all" and int(self.n) < 1:
             raise SpecError(f"window must be at least 1, got {self.n}")
 
+    @property
+    def bounded(self) -> bool:
+        return self.unit != "all"
+
     @property
     def suffix(self) -> str:
+        if self.unit == "all":
+            return "all"
         return f"{self.n}" if self.unit == "month" else f"{self.n}d"
 
     @property
@@ -56,7 +66,7 @@ class Window:
         does ``L - n days`` once ``n`` is at least 31.  Shorter day windows use
         day buckets.
         """
-        if self.unit == "month" or self.n >= 31:
+        if self.unit in ("month", "all") or self.n >= 31:
             return "month"
         return "day"
 

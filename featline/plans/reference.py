@@ -1,0 +1,20 @@
+"""Reference SQL texts that state what some jobs return, for tests.
+
+Each ``<job>.sql`` file beside the job's module is a plain SQL query over the
+stored tables registered as views under their own names.  It describes the
+result directly (joins and filtered aggregates), with no attention to scale.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
