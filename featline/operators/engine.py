@@ -38,7 +38,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
-from featline.functions.timeutil import day_index, epoch_days, minus_days, minus_months, month_index
+from featline.functions.timeutil import (
+    day_index,
+    day_start,
+    days_between,
+    minus_days,
+    minus_months,
+    month_index,
+    month_start,
+)
 from featline.functions.values import numeric_value
 from featline.operators.spec import (
     CATEGORICAL,
@@ -68,7 +76,7 @@ _NEEDS = {
     "last_time": {"lo"},
     "num_flips": {"nf", "nl", "fl"},
     "geomean": {"n", "lg", "nz", "ng", "mn"},
-    "gradient": {"n", "mu", "gx", "cxx", "cxy", "tmin", "tmax"},
+    "gradient": {"n", "mu", "gr", "gx", "cxx", "cxy", "tmin", "tmax"},
 }
 
 
@@ -89,6 +97,10 @@ def bucket_of(ts: Column, granularity: str) -> Column:
     return month_index(ts) if granularity == "month" else day_index(ts)
 
 
+def bucket_start(ts: Column, granularity: str) -> Column:
+    return month_start(ts) if granularity == "month" else day_start(ts)
+
+
 # ---------------------------------------------------------------------------
 # Inputs
 # ---------------------------------------------------------------------------
@@ -235,7 +247,7 @@ def range_join(keys: DataFrame, facts: DataFrame, windows: list[Window]) -> Data
 
 def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
     pairs = range_join(keys, f, spec.windows)
-    pairs = pairs.withColumn("_xt", F.when(F.col("x").isNotNull(), epoch_days("fact_time")))
+    pairs = pairs.withColumn("_xt", F.when(F.col("x").isNotNull(), days_between("label_time", "fact_time")))
     aggs = []
     flips = []
     for feat in spec.features:
@@ -278,7 +290,8 @@ def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFram
                 .otherwise(F.exp(F.avg(F.when(x != 0, F.log(F.abs(x))))))
             )
         elif a == "gradient":
-            c = F.when((n >= 2) & (F.min(xt) < F.max(xt)), F.regr_slope(x, xt))
+            tt = F.when(inw & F.col("x").isNotNull(), F.col("fact_time"))
+            c = F.when((n >= 2) & (F.min(tt) < F.max(tt)), F.regr_slope(x, xt))
         elif a == "num_flips":
             c = F.array_sort(F.collect_list(F.when(inw & F.col("value").isNotNull(), F.struct("fact_time", "seq", "value"))))
             flips.append(feat.name)
@@ -337,6 +350,7 @@ def _state_exprs(need: set[str], over=None) -> dict[str, Column]:
         F.struct(F.col("fact_time").alias("t"), F.col("seq").alias("s"), v.alias("v"), (F.lit(0) - F.col("_flip")).alias("f")),
     )
     xt = F.when(x.isNotNull(), F.col("_xt"))
+    tt = F.when(x.isNotNull(), F.col("fact_time"))
     out: dict[str, Column] = {}
     n = g(F.count(x))
     if "cnt" in need:
@@ -372,6 +386,8 @@ def _state_exprs(need: set[str], over=None) -> dict[str, Column]:
         out["nz"] = g(F.count(F.when(x == 0, 1)))
     if "ng" in need:
         out["ng"] = g(F.count(F.when(x < 0, 1)))
+    if "gr" in need:
+        out["gr"] = g(F.max("_gr"))
     if "gx" in need:
         out["gx"] = F.coalesce(g(F.avg(xt)), F.lit(0.0))
     if "cxx" in need:
@@ -379,15 +395,15 @@ def _state_exprs(need: set[str], over=None) -> dict[str, Column]:
     if "cxy" in need:
         out["cxy"] = F.coalesce(g(F.covar_pop(xt, x)) * n, F.lit(0.0))
     if "tmin" in need:
-        out["tmin"] = g(F.min(xt))
+        out["tmin"] = g(F.min(tt))
     if "tmax" in need:
-        out["tmax"] = g(F.max(xt))
+        out["tmax"] = g(F.max(tt))
     return out
 
 
 _FIELD_ORDER = [
     "cnt", "n", "sm", "mu", "m2", "m3", "mn", "mx", "fo", "lo", "nf", "nl", "fl",
-    "lg", "nz", "ng", "gx", "cxx", "cxy", "tmin", "tmax",
+    "lg", "nz", "ng", "gr", "gx", "cxx", "cxy", "tmin", "tmax",
 ]
 
 
@@ -417,7 +433,7 @@ def _zero_state(need: set[str], piece_type: T.StructType) -> Column:
             continue
         if k in ("cnt", "n", "fl", "nz", "ng"):
             cols.append(F.lit(0).cast("long").alias(k))
-        elif k in ("sm", "mu", "m2", "m3", "lg", "gx", "cxx", "cxy"):
+        elif k in ("sm", "mu", "m2", "m3", "lg", "gr", "gx", "cxx", "cxy"):
             cols.append(F.lit(0.0).cast("double").alias(k))
         else:
             cols.append(F.lit(None).cast(fld.dataType).alias(k))
@@ -477,8 +493,13 @@ def _merge(need: set[str]):
         if "ng" in need:
             out.append((a["ng"] + p["ng"]).alias("ng"))
         if "gx" in need:
-            dx = p["gx"] - a["gx"]
-            out.append((a["gx"] + dx * frac(nb)).alias("gx"))
+            # Times are measured from each piece's own bucket start ``gr`` (a whole
+            # day number), so offsets between pieces are exact and the in-bucket
+            # part stays small.
+            first = a["n"] == 0
+            out.append(F.when(first, p["gr"]).otherwise(a["gr"]).alias("gr"))
+            dx = F.when(first, F.lit(0.0)).otherwise((p["gr"] - a["gr"]) + (p["gx"] - a["gx"]))
+            out.append(F.when(first, p["gx"]).otherwise(a["gx"] + dx * frac(nb)).alias("gx"))
             if "cxx" in need:
                 out.append((a["cxx"] + p["cxx"] + dx * dx * frac(na * nb)).alias("cxx"))
             if "cxy" in need:
@@ -606,9 +627,12 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
         )
         rows = facts_rows.unionByName(bounds).withColumn("_b", bucket_of(F.col("fact_time"), gran))
         if "gx" in need:
-            rows = rows.withColumn("_xt", epoch_days("fact_time"))
+            start = bucket_start(F.col("fact_time"), gran)
+            rows = rows.withColumn("_xt", days_between(start, F.col("fact_time"))).withColumn(
+                "_gr", days_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), start)
+            )
         else:
-            rows = rows.withColumn("_xt", F.lit(None).cast("double"))
+            rows = rows.withColumn("_xt", F.lit(None).cast("double")).withColumn("_gr", F.lit(None).cast("double"))
         part = ["entity", "attribute", "_b"]
         asc = W.partitionBy(*part).orderBy("fact_time", "_kind", "seq")
         if "fl" in need:
