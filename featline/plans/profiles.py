@@ -178,8 +178,8 @@ def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         "fact_id", F.explode("problems").alias("problem"), "entity", "attribute", "value", "copies"
     )
     clean = facts.join(per_id.where(F.size("problems") == 0).select("fact_id"), "fact_id", "left_semi")
-    qpath = write_table(quarantine, job_output_path(spark, "fact_quarantine"))
-    write_table(clean, job_output_path(spark, "clean_facts"))
+    qpath = write_table(quarantine, job_output_path(spark, "fact_quarantine", data_dir))
+    write_table(clean, job_output_path(spark, "clean_facts", data_dir))
     return read_back(spark, qpath, quarantine)
 
 
@@ -206,7 +206,7 @@ def dedup_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fact_id (re-delivered copies removed), written as the clean fact table."""
     facts = _facts(spark, data_dir)
     out = facts.dropDuplicates(["fact_id"])
-    path = write_table(out, job_output_path(spark, "dedup_facts"))
+    path = write_table(out, job_output_path(spark, "dedup_facts", data_dir))
     return read_back(spark, path, out)
 
 
@@ -219,7 +219,7 @@ def partition_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = _facts(spark, data_dir)
     out = facts.withColumn("fact_month", F.to_date(month_start("fact_time")))
-    path = write_table(out.sortWithinPartitions("fact_month"), job_output_path(spark, "facts_by_month"), ["fact_month"])
+    path = write_table(out.sortWithinPartitions("fact_month"), job_output_path(spark, "facts_by_month", data_dir), ["fact_month"])
     return read_back(spark, path, out)
 
 
@@ -243,5 +243,5 @@ def unpivot_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("value").isNotNull())
         .select("snapshot_id", "attribute", "entity", "fact_time", "value", "value_num")
     )
-    path = write_table(out, job_output_path(spark, "snapshot_facts"))
+    path = write_table(out, job_output_path(spark, "snapshot_facts", data_dir))
     return read_back(spark, path, out)

@@ -7,14 +7,23 @@ because Spark's commit protocol only publishes a job's files once it succeeds.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featline.session import shared_dir
 
 
-def job_output_path(spark: SparkSession, name: str) -> str:
-    """Stable output folder of a job under the cluster's shared directory."""
-    return f"{shared_dir(spark).rstrip('/')}/featline-tables/{name}"
+def job_output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable output folder of a job under the cluster's shared directory.
+
+    ``source`` (the input folder) namespaces the output, so runs over different
+    inputs never mix while reruns over the same input land in the same place.
+    """
+    base = f"{shared_dir(spark).rstrip('/')}/featline-tables/{name}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
