@@ -1,6 +1,6 @@
 """Reference SQL texts that state what some jobs return, for tests.
 
-Each ``<job>.sql`` file beside the job's module is a plain SQL query over the
+Each ``<job>.sql`` file beside the job's module (in ``plans`` or ``streaming``) is a plain SQL query over the
 stored tables registered as views under their own names.  It describes the
 result directly (joins and filtered aggregates), with no attention to scale.
 """
@@ -10,11 +10,16 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = [_HERE, _HERE.parent / "streaming"]
 
 
 def reference_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p.read_text()
+    raise KeyError(name)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
