@@ -68,3 +68,15 @@ def frames_differences(
             if len(out) >= limit:
                 return out
     return out
+
+
+def roc_auc(labels, scores) -> float:
+    """Area under the ROC curve by the rank-sum formula (ties get average ranks)."""
+    s = pd.Series(list(scores), dtype="float64")
+    y = pd.Series(list(labels)).astype(int)
+    ranks = s.rank(method="average")
+    pos = int((y == 1).sum())
+    neg = int((y == 0).sum())
+    if pos == 0 or neg == 0:
+        return float("nan")
+    return float((ranks[y == 1].sum() - pos * (pos + 1) / 2) / (pos * neg))
