@@ -581,32 +581,33 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
     pieces = []
     for gran, wins in by_gran.items():
         full_mask = reduce(lambda a, b: a | b, [1 << widx[w] for w in wins])
-        # Boundary rows: one prefix row at L, one suffix row at each window start.
-        prefix_rows = k.select(
-            "entity",
-            "attribute",
-            F.col("label_time").alias("fact_time"),
-            F.col("label_time").alias("_lt"),
-            F.lit(0).alias("_role"),
-            F.lit(_LAST_PIECE).cast("long").alias("_ord"),
-            F.lit(full_mask).cast("long").alias("_mask"),
-        )
-        suffix_rows = [
-            k.select(
-                "entity",
-                "attribute",
-                window_start(F.col("label_time"), w).alias("fact_time"),
-                F.col("label_time").alias("_lt"),
-                F.lit(1).alias("_role"),
-                F.lit(_FIRST_PIECE).cast("long").alias("_ord"),
-                F.lit(1 << widx[w]).cast("long").alias("_mask"),
+        # Boundary rows, from one explode: a prefix row at L and a suffix row
+        # at each bounded window start.
+        marks = [
+            F.struct(
+                F.col("label_time").alias("t"),
+                F.lit(0).alias("role"),
+                F.lit(_LAST_PIECE).cast("long").alias("ord"),
+                F.lit(full_mask).cast("long").alias("mask"),
+            )
+        ] + [
+            F.struct(
+                window_start(F.col("label_time"), w).alias("t"),
+                F.lit(1).alias("role"),
+                F.lit(_FIRST_PIECE).cast("long").alias("ord"),
+                F.lit(1 << widx[w]).cast("long").alias("mask"),
             )
             for w in wins
             if w.bounded
         ]
-        bounds = reduce(DataFrame.unionByName, [prefix_rows, *suffix_rows])
-        bounds = bounds.select(
-            "*",
+        bounds = k.select("entity", "attribute", "label_time", F.explode(F.array(*marks)).alias("_m")).select(
+            "entity",
+            "attribute",
+            F.col("_m.t").alias("fact_time"),
+            F.col("label_time").alias("_lt"),
+            F.col("_m.role").alias("_role"),
+            F.col("_m.ord").alias("_ord"),
+            F.col("_m.mask").alias("_mask"),
             F.lit(None).cast(vtype).alias("value"),
             F.lit(None).cast("long").alias("seq"),
             F.lit(None).cast("double").alias("x"),
@@ -652,8 +653,12 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
         run_desc = desc.rowsBetween(W.unboundedPreceding, W.currentRow)
         fields = [k_ for k_ in _FIELD_ORDER if k_ in exprs]
         ea, ed = _state_exprs(need, run_asc), _state_exprs(need, run_desc)
+        # One sweep per (entity, attribute, bucket) partition; every piece below
+        # is read off it, so the facts are scanned and shuffled once.
         swept = rows.select(
             "*",
+            F.row_number().over(desc).alias("_pos"),
+            F.count(F.lit(1)).over(desc.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)).alias("_rows"),
             *[ea[k_].alias("_a_" + k_) for k_ in fields],
             *[ed[k_].alias("_d_" + k_) for k_ in fields],
         )
@@ -666,6 +671,7 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
             "_mask",
             *[F.col("_a_" + k_).alias(k_) for k_ in fields],
         )
+        # Suffix pieces: running state in descending order at S.
         suf = swept.where(F.col("_role") == 1).select(
             "entity",
             F.col("_lt").alias("label_time"),
@@ -674,9 +680,10 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
             "_mask",
             *[F.col("_d_" + k_).alias(k_) for k_ in fields],
         )
-        # Whole buckets: plain aggregates over the same partitions.
-        buckets = rows.where(F.col("_kind") == 1).groupBy("entity", "attribute", "_b").agg(
-            *[exprs[k_].alias(k_) for k_ in fields]
+        # Whole buckets: at the last row in descending order the descending
+        # running state covers the entire bucket.
+        buckets = swept.where(F.col("_pos") == F.col("_rows")).select(
+            "entity", "attribute", "_b", *[F.col("_d_" + k_).alias(k_) for k_ in fields]
         )
         lb = bucket_of(F.col("label_time"), gran)
         bounded = [w for w in wins if w.bounded]
