@@ -3,8 +3,9 @@
 The transform follows the positive-exponent, unscaled convention
 ``X[k] = sum_j x[j] exp(+2 pi i j k / n)`` with inverse
 ``x[j] = (1/n) sum_k X[k] exp(-2 pi i j k / n)``; any length ``n >= 1``.
-Series are grouped and shuffled by Spark; each group's transform runs in NumPy
-inside ``applyInPandas`` (Arrow batches, no per-row Python).
+Series are grouped and shuffled by Spark into one ordered array per series;
+the transform runs in NumPy inside a scalar pandas UDF, many series per Arrow
+batch.
 """
 
 from __future__ import annotations
@@ -13,45 +14,61 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
 
-def _spectrum(keys: list[str], order: list[str], value: str, index_name: str, inverse: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].to_numpy(dtype=np.complex128)
-        if "_im" in pdf.columns:
-            x = x + 1j * pdf["_im"].to_numpy(dtype=np.float64)
-        if len(x) == 0:
-            return pd.DataFrame({**{k: [] for k in keys}, index_name: [], "re": [], "im": []})
-        # numpy's ifft has the positive exponent; norm="forward" leaves it unscaled.
-        y = np.fft.fft(x, norm="forward") if inverse else np.fft.ifft(x, norm="forward")
-        out = {k: [pdf[k].iloc[0]] * len(y) for k in keys}
-        out[index_name] = np.arange(len(y), dtype=np.int64)
-        out["re"] = y.real
-        out["im"] = y.imag
-        return pd.DataFrame(out)
+_SPECTRUM = T.StructType(
+    [T.StructField("re", T.ArrayType(T.DoubleType())), T.StructField("im", T.ArrayType(T.DoubleType()))]
+)
 
-    return run
+
+def _fft_udf(inverse: bool):
+    """A self-contained Arrow UDF (pickled by value, so executors need no package)."""
+
+    def run(re: pd.Series, im: pd.Series) -> pd.DataFrame:
+        import numpy as np
+        import pandas as pd
+
+        out_re, out_im = [], []
+        for r, i in zip(re, im):
+            x = np.asarray(r, dtype=np.float64) + 1j * np.asarray(i, dtype=np.float64)
+            # numpy's ifft has the positive exponent; norm="forward" leaves it unscaled.
+            y = np.fft.fft(x, norm="forward") if inverse else np.fft.ifft(x, norm="forward")
+            out_re.append(y.real)
+            out_im.append(y.imag)
+        return pd.DataFrame({"re": out_re, "im": out_im})
+
+    return F.pandas_udf(run, _SPECTRUM)
+
+
+def _transform(
+    series: DataFrame, keys: list[str], order: list[str], re: str, im: str | None, index_name: str, inverse: bool
+) -> DataFrame:
+    """Collect each series in order into one array, transform it, explode the result."""
+    sample = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(re).alias("_re"),
+                      (F.col(im) if im else F.lit(0.0)).alias("_im"))
+    grouped = series.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
+    spec = _fft_udf(inverse)(F.col("_s._re"), F.col("_s._im"))
+    zipped = F.arrays_zip(spec["re"].alias("re"), spec["im"].alias("im"))
+    return grouped.select(*keys, F.posexplode(zipped).alias(index_name, "_c")).select(
+        *keys, F.col(index_name).cast("long").alias(index_name), F.col("_c.re").alias("re"), F.col("_c.im").alias("im")
+    )
 
 
 def fourier_transform(series: DataFrame, keys: list[str], order: list[str], value: str = "x") -> DataFrame:
     """Forward transform of every series: one row per series and ``k`` with ``re`` and ``im``.
 
-    Samples are taken in ``order`` and treated as evenly spaced.
+    Samples are taken in ``order`` (a sort inside each series' array) and
+    treated as evenly spaced.  Series travel as rows of one array each, many
+    per Arrow batch.
     """
-    cols = list(dict.fromkeys([*keys, *order, value]))
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in series.select(*keys).schema.fields])
-    schema += ", k bigint, re double, im double"
-    return series.select(*cols).groupBy(*keys).applyInPandas(_spectrum(keys, order, value, "k", False), schema)
+    return _transform(series, keys, order, value, None, "k", False)
 
 
 def inverse_fourier_transform(spectra: DataFrame, keys: list[str]) -> DataFrame:
     """Inverse transform of spectra ``(keys..., k, re, im)``: one row per series and ``j``."""
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in spectra.select(*keys).schema.fields])
-    schema += ", j bigint, re double, im double"
-    src = spectra.select(*keys, "k", F.col("re").alias("_re"), F.col("im").alias("_im"))
-    return src.groupBy(*keys).applyInPandas(_spectrum(keys, ["k"], "_re", "j", True), schema)
+    return _transform(spectra, keys, ["k"], "re", "im", "j", True)
 
 
 def rank_regression(values: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
