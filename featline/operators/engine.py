@@ -196,13 +196,15 @@ def point_in_time_features(
     spec: FeatureSpec,
     *,
     strategy: str = "sweep",
+    order_by_label: bool = False,
 ) -> DataFrame:
     """One row per usable label, its columns kept, plus one column per feature.
 
     ``labels`` needs ``entity`` and ``label_time``; ``facts`` needs ``entity,
     attribute, value, fact_time, seq`` (``seq`` breaks ties between equal times).
     Labels with a null entity or time are dropped; facts with a null entity or
-    time never match.
+    time never match.  ``order_by_label`` adds one final global sort by label
+    time, then entity (a range-partitioned sort, done once, last).
     """
     if not spec.features:
         raise SpecError("no features requested")
@@ -219,7 +221,10 @@ def point_in_time_features(
         feats = _pair_features(keys, f, spec)
     else:
         raise SpecError(f"unknown strategy {strategy!r}")
-    return attach(labels, feats, spec, names)
+    out = attach(labels, feats, spec, names)
+    if order_by_label:
+        out = out.orderBy("label_time", "entity")
+    return out
 
 
 # ---------------------------------------------------------------------------

@@ -38,3 +38,12 @@ def test_sweep_shuffles_the_facts_once(spark, odd):
     df.collect()
     final = _plan(df).split("Initial Plan")[0]
     assert final.count("ReusedExchange") >= 1
+
+
+def test_order_by_label_sorts_once_at_the_end(spark, odd):
+    from featline.plans.steps import order_by_label
+
+    df = order_by_label(spark, odd)
+    rows = [(r["label_time"], r["entity"]) for r in df.select("label_time", "entity").collect()]
+    assert rows == sorted(rows)
+    assert _plan(df).count("Sort [label_time") >= 1
