@@ -71,43 +71,65 @@ def inverse_fourier_transform(spectra: DataFrame, keys: list[str]) -> DataFrame:
     return _transform(spectra, keys, ["k"], "re", "im", "j", True)
 
 
-def rank_regression(values: DataFrame, keys: list[str], x: str = "x") -> DataFrame:
+def rank_regression(values: DataFrame, keys: list[str], x: str = "x", partitions: int | None = None) -> DataFrame:
     """Least-squares fit of each value's 0-based rank on the value, per group.
 
-    Equal values are collapsed first (ranks of a tie group are consecutive, so
-    their sums have closed forms), which shrinks what the ordered pass sees.
-    Returns ``keys, n, slope, intercept, r2``; the fit is null with fewer than
-    two distinct values.
+    The ranking is distributed: rows are range-partitioned by ``(keys, x)``, so
+    a long series is spread over several partitions in value order; a local sort
+    gives each row its position inside its partition.  Per ``(group,
+    partition)`` chunk the job keeps counts, means and co-moments of
+    ``(position, value)``; chunk sizes in partition order give each chunk its
+    rank offset, and the chunks of a group are merged with the stable
+    parallel-moment formulas.  No task ever holds a whole series.
+
+    Equal values take consecutive ranks in any order.  Returns ``keys, n,
+    slope, intercept, r2``; the fit is null with fewer than two distinct values.
     """
-    ties = values.where(F.col(x).isNotNull()).groupBy(*keys, F.col(x).alias("_v")).agg(F.count(F.lit(1)).alias("_m"))
-    before = F.coalesce(
-        F.sum("_m").over(W.partitionBy(*keys).orderBy("_v").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)
+    spark = values.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = values.where(F.col(x).isNotNull()).select(*keys, F.col(x).cast("double").alias("_x"))
+    local = (
+        v.repartitionByRange(parts, *keys, "_x")
+        .sortWithinPartitions(*keys, "_x")
+        .select(
+            *keys,
+            "_x",
+            F.spark_partition_id().alias("_p"),
+            # The low 33 bits are the row's position inside its partition.
+            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).cast("double").alias("_i"),
+        )
+    )
+    chunks = local.groupBy(*keys, "_p").agg(
+        F.count(F.lit(1)).alias("_m"),
+        F.min("_i").alias("_i0"),
+        F.avg("_x").alias("_mx"),
+        F.avg("_i").alias("_mi"),
+        (F.var_pop("_x") * F.count(F.lit(1))).alias("_cxx"),
+        (F.var_pop("_i") * F.count(F.lit(1))).alias("_cyy"),
+        (F.covar_pop("_i", "_x") * F.count(F.lit(1))).alias("_cxy"),
+        F.min("_x").alias("_lo"),
+        F.max("_x").alias("_hi"),
     )
-    t = ties.withColumn("_c", before.cast("double")).withColumn("_m", F.col("_m").cast("double"))
-    m, c, v = F.col("_m"), F.col("_c"), F.col("_v")
-    last = c + m - 1
-
-    def sq_sum(n):
-        return n * (n + 1) * (2 * n + 1) / 6
-
-    sy = m * c + m * (m - 1) / 2
-    syy = sq_sum(last) - sq_sum(c - 1)
-    g = t.groupBy(*keys).agg(
-        F.sum(m).alias("n"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.sum(m * v).alias("_sx"),
-        F.sum(m * v * v).alias("_sxx"),
-        F.sum(sy).alias("_sy"),
-        F.sum(syy).alias("_syy"),
-        F.sum(v * sy).alias("_sxy"),
-        F.sum(m * v).alias("_sx2"),
+    by_key = W.partitionBy(*keys)
+    before = F.coalesce(F.sum("_m").over(by_key.orderBy("_p").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    # Rank of a chunk's rows = rows of the group in earlier partitions + position in the chunk.
+    c = chunks.withColumn("_my", before.cast("double") + F.col("_mi") - F.col("_i0"))
+    n_all = F.sum("_m").over(by_key)
+    c = c.withColumn("_n", n_all).withColumn("_gx", F.sum(F.col("_m") * F.col("_mx")).over(by_key) / F.col("_n"))
+    c = c.withColumn("_gy", F.sum(F.col("_m") * F.col("_my")).over(by_key) / F.col("_n"))
+    dx, dy = F.col("_mx") - F.col("_gx"), F.col("_my") - F.col("_gy")
+    g = c.groupBy(*keys).agg(
+        F.first("_n").alias("n"),
+        F.first("_gx").alias("_gx"),
+        F.first("_gy").alias("_gy"),
+        F.sum(F.col("_cxx") + F.col("_m") * dx * dx).alias("_cxx"),
+        F.sum(F.col("_cyy") + F.col("_m") * dy * dy).alias("_cyy"),
+        F.sum(F.col("_cxy") + F.col("_m") * dx * dy).alias("_cxy"),
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("_hi"),
     )
-    n = F.col("n")
-    cxx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / n
-    cxy = F.col("_sxy") - F.col("_sx") * F.col("_sy") / n
-    cyy = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
-    ok = F.col("_distinct") >= 2
-    slope = F.when(ok, cxy / cxx)
-    intercept = F.when(ok, (F.col("_sy") - slope * F.col("_sx")) / n)
-    r2 = F.when(ok, cxy * cxy / (cxx * cyy))
-    return g.select(*keys, n.cast("long").alias("n"), slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
+    ok = F.col("_lo") < F.col("_hi")
+    slope = F.when(ok, F.col("_cxy") / F.col("_cxx"))
+    intercept = F.when(ok, F.col("_gy") - slope * F.col("_gx"))
+    r2 = F.when(ok, F.col("_cxy") * F.col("_cxy") / (F.col("_cxx") * F.col("_cyy")))
+    return g.select(*keys, F.col("n").cast("long").alias("n"), slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))

@@ -38,3 +38,20 @@ def test_rank_regression_example_and_ties(spark):
     # Brute force for ties: ranks 0, 1, 2 against values 1, 1, 3.
     slope, intercept = np.polyfit([1.0, 1.0, 3.0], [0.0, 1.0, 2.0], 1)
     assert out["u"]["slope"] == pytest.approx(slope) and out["u"]["intercept"] == pytest.approx(intercept)
+
+
+def test_rank_regression_of_a_series_spread_over_partitions(spark):
+    rng = np.random.default_rng(11)
+    hot = rng.normal(1000, 250, 3000).round(1)
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in (3.0, 1.0, 2.0, 2.0)]
+    df = spark.createDataFrame(rows, "entity string, x double")
+    out = {r["entity"]: r for r in rank_regression(df, ["entity"], partitions=6).collect()}
+    for key, vals in (("hot", hot), ("cold", np.array([3.0, 1.0, 2.0, 2.0]))):
+        xs = np.sort(vals)
+        ys = np.arange(len(xs), dtype=float)
+        slope, intercept = np.polyfit(xs, ys, 1)
+        r2 = np.corrcoef(xs, ys)[0, 1] ** 2
+        assert out[key]["n"] == len(xs)
+        assert out[key]["slope"] == pytest.approx(slope, rel=1e-9)
+        assert out[key]["intercept"] == pytest.approx(intercept, rel=1e-9, abs=1e-9)
+        assert out[key]["r2"] == pytest.approx(r2, rel=1e-9)
