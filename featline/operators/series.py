@@ -22,9 +22,16 @@ _SPECTRUM = T.StructType(
     [T.StructField("re", T.ArrayType(T.DoubleType())), T.StructField("im", T.ArrayType(T.DoubleType()))]
 )
 
+# Series longer than this are transformed by the distributed four-step method,
+# so that no task holds more than about sqrt(n) samples of one series.
+LONG_SERIES = 200_000
 
-def _fft_udf(inverse: bool):
-    """A self-contained Arrow UDF (pickled by value, so executors need no package)."""
+
+def _dft_udf(positive: bool):
+    """Unscaled DFT of each array, ``exp(+2 pi i jk/n)`` if ``positive`` else ``exp(-...)``.
+
+    Self-contained (pickled by value), so executors need no package.
+    """
 
     def run(re: pd.Series, im: pd.Series) -> pd.DataFrame:
         import numpy as np
@@ -34,7 +41,7 @@ def _fft_udf(inverse: bool):
         for r, i in zip(re, im):
             x = np.asarray(r, dtype=np.float64) + 1j * np.asarray(i, dtype=np.float64)
             # numpy's ifft has the positive exponent; norm="forward" leaves it unscaled.
-            y = np.fft.fft(x, norm="forward") if inverse else np.fft.ifft(x, norm="forward")
+            y = np.fft.ifft(x, norm="forward") if positive else np.fft.fft(x)
             out_re.append(y.real)
             out_im.append(y.imag)
         return pd.DataFrame({"re": out_re, "im": out_im})
@@ -42,33 +49,130 @@ def _fft_udf(inverse: bool):
     return F.pandas_udf(run, _SPECTRUM)
 
 
+def _array_dft(df: DataFrame, group: list[str], order: list[str], index_name: str, positive: bool) -> DataFrame:
+    """Collect each group's samples (``_re``, ``_im``) in ``order`` into arrays, transform, explode."""
+    sample = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col("_re"), F.col("_im"))
+    grouped = df.groupBy(*group).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
+    spec = _dft_udf(positive)(F.col("_s._re"), F.col("_s._im"))
+    zipped = F.arrays_zip(spec["re"].alias("re"), spec["im"].alias("im"))
+    return grouped.select(*group, F.posexplode(zipped).alias(index_name, "_c")).select(
+        *group, F.col(index_name).cast("long").alias(index_name), F.col("_c.re").alias("_re"), F.col("_c.im").alias("_im")
+    )
+
+
+def series_positions(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
+    """0-based position ``_j`` of every row inside its group, in ``order``, without
+    gathering a group in one task: range partitioning spreads a long group over
+    several partitions, a local sort numbers rows inside each partition, and each
+    (group, partition) chunk is offset by the group's rows in earlier partitions.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local = (
+        df.repartitionByRange(parts, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_p", F.spark_partition_id())
+        .withColumn("_i", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+    )
+    chunks = local.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_m"), F.min("_i").alias("_i0"))
+    before = F.sum("_m").over(W.partitionBy(*keys).orderBy("_p").rowsBetween(W.unboundedPreceding, -1))
+    chunks = chunks.select(*keys, "_p", "_i0", F.coalesce(before, F.lit(0)).alias("_off"))
+    return local.join(chunks, [*keys, "_p"]).select(
+        *[c for c in df.columns], (F.col("_off") + F.col("_i") - F.col("_i0")).cast("long").alias("_j")
+    )
+
+
+def _split(n: int) -> tuple[int, int]:
+    """``n = n1 * n2`` with ``n1`` the largest divisor not above sqrt(n)."""
+    n1 = int(n**0.5)
+    while n1 > 1 and n % n1:
+        n1 -= 1
+    return n1, n // n1
+
+
+def _four_step(df: DataFrame, keys: list[str], sizes: DataFrame, order: list[str], positive: bool) -> DataFrame:
+    """Distributed DFT of long series: ``n = n1 * n2``, ``j = n2 * j1 + j2``, ``k = k1 + n1 * k2``.
+
+    Step 1 transforms, for each ``j2``, the ``n1`` samples ``x[n2 * j1 + j2]``;
+    the results are multiplied by ``exp(+-2 pi i j2 k1 / n)``; step 2 transforms,
+    for each ``k1``, the ``n2`` values over ``j2``.
+    """
+    pos = series_positions(df, keys, order).join(F.broadcast(sizes), keys)
+    pos = pos.withColumn("_j1", F.floor(F.col("_j") / F.col("_n2")).cast("long")).withColumn(
+        "_j2", F.col("_j") % F.col("_n2")
+    )
+    step1 = _array_dft(pos, [*keys, "_n", "_n1", "_n2", "_j2"], ["_j1"], "_k1", positive)
+    # Twiddle angle from the exact integer product, reduced modulo n.
+    ang = F.lit(2 * np.pi) * ((F.col("_j2") * F.col("_k1")) % F.col("_n")).cast("double") / F.col("_n")
+    ang = ang if positive else -ang
+    c, s = F.cos(ang), F.sin(ang)
+    tw = step1.select(
+        *keys, "_n", "_n1", "_n2", "_j2", "_k1",
+        (F.col("_re") * c - F.col("_im") * s).alias("_re"),
+        (F.col("_re") * s + F.col("_im") * c).alias("_im"),
+    )
+    step2 = _array_dft(tw, [*keys, "_n", "_n1", "_n2", "_k1"], ["_j2"], "_k2", positive)
+    return step2.select(*keys, (F.col("_k1") + F.col("_n1") * F.col("_k2")).alias("_k"), "_n", "_re", "_im")
+
+
 def _transform(
-    series: DataFrame, keys: list[str], order: list[str], re: str, im: str | None, index_name: str, inverse: bool
+    series: DataFrame,
+    keys: list[str],
+    order: list[str],
+    re: str,
+    im: str | None,
+    index_name: str,
+    positive: bool,
+    scale: bool,
+    long_series: int,
 ) -> DataFrame:
-    """Collect each series in order into one array, transform it, explode the result."""
-    sample = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col(re).alias("_re"),
-                      (F.col(im) if im else F.lit(0.0)).alias("_im"))
-    grouped = series.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
-    spec = _fft_udf(inverse)(F.col("_s._re"), F.col("_s._im"))
-    zipped = F.arrays_zip(spec["re"].alias("re"), spec["im"].alias("im"))
-    return grouped.select(*keys, F.posexplode(zipped).alias(index_name, "_c")).select(
-        *keys, F.col(index_name).cast("long").alias(index_name), F.col("_c.re").alias("re"), F.col("_c.im").alias("im")
+    """DFT of every series; long ones by the four-step method, the rest as one array each."""
+    src = series.select(
+        *keys, *[c for c in order if c not in keys], F.col(re).cast("double").alias("_re"),
+        (F.col(im).cast("double") if im else F.lit(0.0)).alias("_im"),
+    )
+    counts = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # At most rows / long_series series are long, so this list has a proven bound.
+    long_rows = counts.where(F.col("_n") > long_series).collect()
+    splits = {tuple(r[k] for k in keys): (r["_n"], *_split(r["_n"])) for r in long_rows}
+    splits = {k: v for k, v in splits.items() if v[1] > 1}
+    short = src
+    parts = []
+    if splits:
+        schema = T.StructType(
+            [*[src.schema[k] for k in keys], *[T.StructField(c, T.LongType()) for c in ("_n", "_n1", "_n2")]]
+        )
+        sizes = series.sparkSession.createDataFrame([(*k, *v) for k, v in splits.items()], schema)
+        long_part = src.join(F.broadcast(sizes.select(*keys)), keys, "left_semi")
+        short = src.join(F.broadcast(sizes.select(*keys)), keys, "left_anti")
+        parts.append(_four_step(long_part, keys, sizes, order, positive))
+    small = _array_dft(short, keys, order, "_k", positive).join(counts, keys)
+    parts.append(small.select(*keys, "_k", "_n", "_re", "_im"))
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    n = F.col("_n").cast("double")
+    return out.select(
+        *keys,
+        F.col("_k").cast("long").alias(index_name),
+        (F.col("_re") / n if scale else F.col("_re")).alias("re"),
+        (F.col("_im") / n if scale else F.col("_im")).alias("im"),
     )
 
 
-def fourier_transform(series: DataFrame, keys: list[str], order: list[str], value: str = "x") -> DataFrame:
+def fourier_transform(
+    series: DataFrame, keys: list[str], order: list[str], value: str = "x", long_series: int = LONG_SERIES
+) -> DataFrame:
     """Forward transform of every series: one row per series and ``k`` with ``re`` and ``im``.
 
-    Samples are taken in ``order`` (a sort inside each series' array) and
-    treated as evenly spaced.  Series travel as rows of one array each, many
-    per Arrow batch.
+    Samples are taken in ``order`` and treated as evenly spaced.  Series up to
+    ``long_series`` samples travel as one array each, many per Arrow batch;
+    longer ones use the distributed four-step method.
     """
-    return _transform(series, keys, order, value, None, "k", False)
+    return _transform(series, keys, order, value, None, "k", True, False, long_series)
 
 
-def inverse_fourier_transform(spectra: DataFrame, keys: list[str]) -> DataFrame:
+def inverse_fourier_transform(spectra: DataFrame, keys: list[str], long_series: int = LONG_SERIES) -> DataFrame:
     """Inverse transform of spectra ``(keys..., k, re, im)``: one row per series and ``j``."""
-    return _transform(spectra, keys, ["k"], "re", "im", "j", True)
+    return _transform(spectra, keys, ["k"], "re", "im", "j", False, True, long_series)
 
 
 def rank_regression(values: DataFrame, keys: list[str], x: str = "x", partitions: int | None = None) -> DataFrame:

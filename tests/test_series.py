@@ -55,3 +55,20 @@ def test_rank_regression_of_a_series_spread_over_partitions(spark):
         assert out[key]["slope"] == pytest.approx(slope, rel=1e-9)
         assert out[key]["intercept"] == pytest.approx(intercept, rel=1e-9, abs=1e-9)
         assert out[key]["r2"] == pytest.approx(r2, rel=1e-9)
+
+
+@pytest.mark.parametrize("n", [12, 35, 64, 97])
+def test_four_step_transform_matches_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    vals = rng.normal(50, 20, n)
+    rows = [("long", i, float(v)) for i, v in enumerate(vals)] + [("short", i, float(v)) for i, v in enumerate([1.0, 2.0, 3.0, 4.0])]
+    df = spark.createDataFrame(rows, "key string, pos int, x double")
+    fwd = fourier_transform(df, ["key"], ["pos"], long_series=8)
+    got = {(r["key"], r["k"]): complex(r["re"], r["im"]) for r in fwd.collect()}
+    want = np.fft.ifft(vals, norm="forward")
+    tol = 1e-9 * np.abs(vals).sum()
+    assert all(abs(got[("long", k)] - want[k]) < tol for k in range(n))
+    assert abs(got[("short", 1)] - (-2 - 2j)) < 1e-9
+    back = inverse_fourier_transform(fwd, ["key"], long_series=8)
+    rec = {(r["key"], r["j"]): complex(r["re"], r["im"]) for r in back.collect()}
+    assert all(abs(rec[("long", j)] - vals[j]) < tol for j in range(n))
