@@ -700,23 +700,19 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
         starts = [sb[w].alias(f"_sb{widx[w]}") for w in bounded]
         if len(bounded) == len(wins):
             lo = (reduce(F.least, list(sb.values())) if len(sb) > 1 else list(sb.values())[0]) + 1
-            hi = lb - 1
-            span = k.select(
-                "entity",
-                "label_time",
-                "attribute",
-                *starts,
-                F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("_b"),
-            )
         else:
-            # Whole history: every bucket of the entity before L's bucket.  The
-            # bucket table has at most one row per month of history per key.
-            kb = k.select("entity", "label_time", "attribute", lb.alias("_lb"), *starts)
-            bk = buckets.select(F.col("entity").alias("_be"), F.col("attribute").alias("_ba"), "_b")
-            span = kb.join(
-                bk,
-                (F.col("_be") == F.col("entity")) & (F.col("_ba") == F.col("attribute")) & (F.col("_b") < F.col("_lb")),
-            ).drop("_be", "_ba", "_lb")
+            # Whole history: from the earliest bucket holding any fact (one scalar
+            # subquery), so the join stays an equi-join on (entity, attribute, bucket)
+            # and a busy entity's labels spread over its buckets.
+            lo = f.select(F.min(bucket_of(F.col("fact_time"), gran))).scalar()
+        hi = lb - 1
+        span = k.select(
+            "entity",
+            "label_time",
+            "attribute",
+            *starts,
+            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("_b"),
+        )
         span = span.select("entity", "label_time", "attribute", "_b", mask.cast("long").alias("_mask"))
         whole = span.join(buckets, ["entity", "attribute", "_b"]).select(
             "entity",
