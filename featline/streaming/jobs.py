@@ -33,24 +33,21 @@ def _engine_facts(df: DataFrame) -> DataFrame:
 def ingest_fact_stream(spark: SparkSession, facts: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Drop re-delivered copies and quarantine facts without entity or time.
 
-    Each batch keeps one row per new ``fact_id`` (ids seen in earlier batches
-    are anti-joined away), writes clean rows and quarantined rows to its own
-    batch folder, and so survives a replay without repeating rows.
+    De-duplication is streaming state keyed by ``fact_id`` (kept in the
+    checkpoint, partitioned by key), so each id passes once however late its
+    copies arrive, and no batch re-reads earlier output.  Each batch writes
+    clean and quarantined rows to its own batch folder; a replayed batch
+    restores the same state version and rewrites the same folders.
     """
     clean, quarantine = BatchFolder(f"{root}/clean"), BatchFolder(f"{root}/quarantine")
     schema = facts.schema
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch.dropDuplicates(["fact_id"])
-        seen = clean.read(spark, schema, before=batch_id).select("fact_id").unionByName(
-            quarantine.read(spark, schema, before=batch_id).select("fact_id")
-        )
-        b = b.join(seen, "fact_id", "left_anti")
         ok = F.col("entity").isNotNull() & F.col("fact_time").isNotNull()
-        clean.write(b.where(ok), batch_id)
-        quarantine.write(b.where(~ok), batch_id)
+        clean.write(batch.where(ok), batch_id)
+        quarantine.write(batch.where(~ok), batch_id)
 
-    run_available(facts.writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
+    run_available(facts.dropDuplicates(["fact_id"]).writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
     return clean.read(spark, schema), quarantine.read(spark, schema)
 
 
