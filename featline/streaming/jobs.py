@@ -16,7 +16,7 @@ from featline.operators.spec import CATEGORICAL, Feature, FeatureSpec, Window
 from featline.plans.matrix import SPINE_COLUMNS, flagship_spec
 from featline.sources.sinks import job_output_path
 from featline.sources.tables import read_table
-from featline.streaming.tables import BatchFolder, VersionedTable, run_available, stream_table, upsert
+from featline.streaming.tables import BatchFolder, VersionedTable, run_available, stream_table
 
 FACT_COLUMNS = ["fact_id", "entity", "attribute", "value", "fact_time", "ingested_at", "source"]
 
@@ -83,12 +83,10 @@ def latest_values_stream(spark: SparkSession, facts: DataFrame, root: str) -> Da
             "n_facts",
         )
     )
-    table = VersionedTable(f"{root}/latest")
+    table = VersionedTable(f"{root}/latest", ["entity", "attribute"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(spark, batch.schema, version=batch_id)
-        cur = batch if prev is None else upsert(prev, batch, ["entity", "attribute"])
-        table.write(cur, batch_id + 1)
+        table.upsert(spark, batch, batch_id, batch_id + 1)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
     out = table.read(spark, agg.schema)
@@ -106,12 +104,10 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counts_query(spark: SparkSession, agg: DataFrame, root: str, name: str) -> DataFrame:
-    table = VersionedTable(f"{root}/{name}")
+    table = VersionedTable(f"{root}/{name}", ["attribute", "day"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(spark, batch.schema, version=batch_id)
-        cur = batch if prev is None else upsert(prev, batch, ["attribute", "day"])
-        table.write(cur, batch_id + 1)
+        table.upsert(spark, batch, batch_id, batch_id + 1)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint_{name}")
     out = table.read(spark, agg.schema)
@@ -219,11 +215,9 @@ def refresh_features(
 ) -> DataFrame:
     """Recompute labels touched by ``new_facts`` over ``all_facts`` and upsert them by ``label_id``."""
     schema = point_in_time_features(labels.limit(0), all_facts.limit(0), spec).schema
-    prev = table.read(spark, schema, version=base_version)
     touched = touched_labels(labels, new_facts, spec)
     fresh = point_in_time_features(touched, all_facts, spec)
-    cur = upsert(prev, fresh, ["label_id"])
-    table.write(cur, new_version)
+    table.upsert(spark, fresh, base_version, new_version)
     return table.read(spark, schema, version=new_version)
 
 
@@ -237,7 +231,7 @@ def feature_refresh_stream(
     windows received a fact, recomputes just those over all facts so far, and
     writes the upserted table as the next version.
     """
-    table = VersionedTable(f"{root}/features")
+    table = VersionedTable(f"{root}/features", ["label_id"])
     acc = BatchFolder(f"{root}/facts")
     fact_schema = facts.schema
     if not table.versions(spark):
@@ -280,7 +274,7 @@ def late_fact_backfill(spark: SparkSession, data_dir: str, cutoff: str = "2024-0
     c = F.lit(cutoff).cast("timestamp_ntz")
     early = _engine_facts(raw.where(F.col("ingested_at") < c))
     late = _engine_facts(raw.where(F.col("ingested_at") >= c))
-    table = VersionedTable(f"{root}/features")
+    table = VersionedTable(f"{root}/features", ["label_id"])
     table.write(point_in_time_features(spine, early, spec), 0)
     out = refresh_features(spark, table, 0, spine, _engine_facts(raw), late, spec, 1)
     return out.select(*SPINE_COLUMNS, *[f.name for f in spec.features])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,30 +67,62 @@ class BatchFolder:
 
 
 class VersionedTable:
-    """A key-upserted table stored as immutable versions ``v=<n>``.
-
-    Each version is written in full with overwrite; the newest version holding a
-    ``_SUCCESS`` marker is the current table.  Copy-on-write keeps every version
-    consistent and makes a replayed batch rewrite the same version.
+    """A key-upserted table stored as immutable, hash-bucketed versions.
+
+    Rows live in ``buckets`` files by a hash of the key columns.  Version ``n``
+    is a manifest mapping each bucket to the folder holding its rows; an upsert
+    rewrites only the buckets its updated keys fall in and points the new
+    manifest at the old folders for the rest.  The manifest is written last
+    (create, then rename), so a reader sees either the old or the new version,
+    and a replayed batch rewrites the same version.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, keys: list[str], buckets: int = 64):
         self.root = root.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/_manifest/v={version:012d}.json"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def versions(self, spark: SparkSession) -> list[int]:
-        fs, p = _fs(spark, self.root)
+        fs, p = _fs(spark, f"{self.root}/_manifest")
         if not fs.exists(p):
             return []
         out = []
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
+            if name.startswith("v=") and name.endswith(".json"):
+                out.append(int(name[2:-5]))
         return sorted(out)
 
+    def _load(self, spark: SparkSession, version: int) -> dict[int, str]:
+        fs, p = _fs(spark, self._manifest(version))
+        stream = fs.open(p)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            text = "".join(iter(reader.readLine, None))
+        finally:
+            stream.close()
+        return {int(k): v for k, v in json.loads(text).items()}
+
+    def _save(self, spark: SparkSession, version: int, manifest: dict[int, str]) -> None:
+        fs, final = _fs(spark, self._manifest(version))
+        tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._manifest(version) + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode()))
+        finally:
+            out.close()
+        if fs.exists(final):
+            fs.delete(final, False)
+        fs.rename(tmp, final)
+
     def read(self, spark: SparkSession, schema: T.StructType, version: int | None = None) -> DataFrame | None:
         vs = self.versions(spark)
         if version is None:
@@ -97,10 +131,48 @@ class VersionedTable:
             version = vs[-1]
         elif version not in vs:
             return None
-        return spark.read.schema(schema).parquet(self.path(version))
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+        paths = sorted(set(self._load(spark, version).values()))
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def write(
+        self, df: DataFrame, version: int, base: dict[int, str] | None = None, touched: set[int] | None = None
+    ) -> None:
+        """Write ``df``'s rows as the buckets they fall in; the ``touched`` buckets are
+        replaced and every other bucket is taken from ``base``."""
+        folder = f"{self.root}/data/v={version:012d}"
+        b = df.withColumn("_bucket", self._bucket())
+        b.write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        spark = df.sparkSession
+        fs, p = _fs(spark, folder)
+        written = {}
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("_bucket="):
+                written[int(name.split("=", 1)[1])] = f"{folder}/{name}"
+        manifest = {k: v for k, v in (base or {}).items() if k not in (touched or set())}
+        manifest.update(written)
+        self._save(spark, version, manifest)
+
+    def _touched_buckets(self, df: DataFrame) -> list[int]:
+        # At most ``buckets`` values.
+        return [r[0] for r in df.select(self._bucket().alias("_b")).distinct().collect()]
+
+    def upsert(self, spark: SparkSession, updates: DataFrame, base_version: int | None, new_version: int) -> None:
+        """Rows of ``updates`` replace rows with equal keys; untouched buckets are not rewritten."""
+        if base_version is None or base_version not in self.versions(spark):
+            self.write(updates, new_version)
+            return
+        base = self._load(spark, base_version)
+        touched = set(self._touched_buckets(updates))
+        paths = sorted({v for k, v in base.items() if k in touched})
+        if paths:
+            prev = spark.read.schema(updates.schema).parquet(*paths)
+            merged = upsert(prev, updates, self.keys)
+        else:
+            merged = updates
+        self.write(merged, new_version, base, touched)
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
