@@ -25,7 +25,7 @@ result:
 ``pairs``
     The direct formulation: an equi-join on entity with a residual range filter,
     then one conditional aggregate per feature.  Simple and exact, and the
-    brute-force reference the sweep is tested against, but its cost grows with
+    brute-force baseline the sweep is tested against, but its cost grows with
     labels x facts per entity.
 """
 

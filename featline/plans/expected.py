@@ -1,4 +1,4 @@
-"""Reference SQL texts that state what some jobs return, for tests.
+"""Expected-result SQL: texts that state what some jobs return, for tests.
 
 Each ``<job>.sql`` file beside the job's module (in ``plans`` or ``streaming``) is a plain SQL query over the
 stored tables registered as views under their own names.  It describes the
@@ -13,7 +13,7 @@ _HERE = Path(__file__).parent
 _FOLDERS = [_HERE, _HERE.parent / "streaming"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     for folder in _FOLDERS:
         p = folder / f"{name}.sql"
         if p.exists():

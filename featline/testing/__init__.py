@@ -1 +1 @@
-"""Helpers for comparing job results with reference SQL and with each other."""
+"""Helpers for comparing job results with expected-result SQL and with each other."""
