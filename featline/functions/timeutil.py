@@ -29,12 +29,14 @@ def minus_days(ts: Column | str, days: int) -> Column:
 
 
 def month_start(ts: Column | str) -> Column:
-    """First instant of the calendar month, as ``timestamp_ntz``."""
-    return F.date_trunc("MONTH", _col(ts)).cast("timestamp_ntz")
+    """First instant of the calendar month, as ``timestamp_ntz`` (no time zone involved)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def day_start(ts: Column | str) -> Column:
-    return F.date_trunc("DAY", _col(ts)).cast("timestamp_ntz")
+    """Midnight of the same day, as ``timestamp_ntz`` (no time zone involved)."""
+    return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
 def month_index(ts: Column | str) -> Column:

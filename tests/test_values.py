@@ -59,3 +59,20 @@ def test_canonical_entity(spark):
     df = spark.createDataFrame([(r,) for r in rows], "e string")
     got = [r["c"] for r in df.select(canonical_entity("e").alias("c")).collect()]
     assert got == ["20000123", "20000123", "20000123", "0", "0", "abc", ""]
+
+
+def test_bucket_starts_ignore_session_zone(spark):
+    from featline.functions.timeutil import day_start, month_start
+
+    # Wall-clock times inside daylight-saving gaps of some zones.
+    rows = ["2024-03-10 02:30:00", "2024-03-31 02:30:00", "2023-10-01 00:15:00"]
+    for zone in ("UTC", "America/New_York", "Europe/Berlin", "America/Santiago"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        df = spark.createDataFrame([(r,) for r in rows], "a string").select(F.to_timestamp_ntz("a").alias("t"))
+        got = [(r["m"], r["d"]) for r in df.select(month_start("t").cast("string").alias("m"), day_start("t").cast("string").alias("d")).collect()]
+        assert got == [
+            ("2024-03-01 00:00:00", "2024-03-10 00:00:00"),
+            ("2024-03-01 00:00:00", "2024-03-31 00:00:00"),
+            ("2023-10-01 00:00:00", "2023-10-01 00:00:00"),
+        ], zone
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
