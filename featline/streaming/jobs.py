@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featline.operators.engine import point_in_time_features
-from featline.operators.spec import CATEGORICAL, Feature, FeatureSpec, Window
+from featline.operators.spec import CATEGORICAL, Feature, FeatureSpec
 from featline.plans.matrix import SPINE_COLUMNS, flagship_spec
 from featline.sources.sinks import job_output_path
 from featline.sources.tables import read_table

@@ -1,7 +1,5 @@
 """Hand-derived cases for the point-in-time engine, run with both strategies."""
 
-import math
-
 import pytest
 
 from featline.operators.engine import point_in_time_features

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from featline.operators.series import fourier_transform, inverse_fourier_transform, rank_regression
 
