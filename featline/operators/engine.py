@@ -249,7 +249,13 @@ def range_join(keys: DataFrame, facts: DataFrame, windows: list[Window]) -> Data
 
 
 def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
-    pairs = range_join(keys, f, spec.windows)
+    if all(w.bounded for w in spec.windows):
+        from featline.operators.joins import window_pairs
+
+        # Join on (entity, month) so that a busy entity is split by month.
+        pairs = window_pairs(keys, f, spec.windows)
+    else:
+        pairs = range_join(keys, f, spec.windows)
     pairs = pairs.withColumn("_xt", F.when(F.col("x").isNotNull(), days_between("label_time", "fact_time")))
     aggs = []
     flips = []

@@ -22,14 +22,17 @@ def _start(label_time, w: Window):
     return window_start(label_time, w)
 
 
-def window_pairs(keys: DataFrame, facts: DataFrame, w: Window) -> DataFrame:
+def window_pairs(keys: DataFrame, facts: DataFrame, w: Window | list[Window]) -> DataFrame:
     """Inner join of label keys ``(entity, label_time)`` with facts in ``(L - w, L)``.
 
-    ``facts`` must have ``entity`` and ``fact_time``; all its columns are kept.
+    With several windows the widest start is used.  ``facts`` must have
+    ``entity`` and ``fact_time``; all its columns are kept.
     """
-    if not w.bounded:
-        raise ValueError("pair joins need a bounded window")
-    start = _start(F.col("label_time"), w)
+    wins = w if isinstance(w, list) else [w]
+    if not all(x.bounded for x in wins):
+        raise ValueError("pair joins need bounded windows")
+    starts = [_start(F.col("label_time"), x) for x in wins]
+    start = starts[0] if len(starts) == 1 else F.least(*starts)
     k = keys.select(
         "entity",
         "label_time",

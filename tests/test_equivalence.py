@@ -78,3 +78,11 @@ def test_count_never_falls_as_window_widens(spark, odd):
     spec = FeatureSpec.cross({"balance": CONTINUOUS}, ["count"], [1, 2, 6, 18])
     out = point_in_time_features(label_spine(spark, odd), fact_log(spark, odd), spec).toPandas()
     assert ((out.balance_count_1 <= out.balance_count_2) & (out.balance_count_2 <= out.balance_count_6) & (out.balance_count_6 <= out.balance_count_18)).all()
+
+
+def test_bounded_windows_month_keyed_pairs_equal_sweep(spark, odd):
+    spec = FeatureSpec(
+        [f for f in wide_spec().features if f.window.bounded],
+        tombstones={"channel": "NA"},
+    )
+    assert compare(spark, label_spine(spark, odd), fact_log(spark, odd), spec) == []
