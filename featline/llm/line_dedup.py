@@ -47,7 +47,7 @@ def dedup_lines(
     )
     removed = F.aggregate("runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     return (
-        whole.join(runs, [*same], "left")
+        whole.join(runs.hint("merge"), same, "left")  # the runs grow with the corpus, so they are never broadcast
         .select(F.col("row").withField(text_col, text).withField(into, F.coalesce(removed, F.lit(0))).alias("row"))
         .select("row.*")
     )
