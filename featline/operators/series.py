@@ -3,28 +3,29 @@
 The transform follows the positive-exponent, unscaled convention
 ``X[k] = sum_j x[j] exp(+2 pi i j k / n)`` with inverse
 ``x[j] = (1/n) sum_k X[k] exp(-2 pi i j k / n)``; any length ``n >= 1``.
-Series are grouped and shuffled by Spark into one ordered array per series;
-the transform runs in NumPy inside a scalar pandas UDF, many series per Arrow
-batch.
+Short series travel as one ordered array each, many per Arrow batch; long ones
+are cut into blocks that Spark shuffles between the steps of the transform.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import reduce
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
 
+from featline.session import shared_dir
 
 _SPECTRUM = T.StructType(
     [T.StructField("re", T.ArrayType(T.DoubleType())), T.StructField("im", T.ArrayType(T.DoubleType()))]
 )
 
-# Series longer than this are transformed by the distributed four-step method,
-# so that no task holds more than about sqrt(n) samples of one series.
-LONG_SERIES = 200_000
+# A series of at most this many samples is one array, transformed whole inside a
+# batch.  A longer one is cut into blocks of about the square root of its length.
+ARRAY_SAMPLES = 1 << 17
 
 
 def _dft_udf(positive: bool):
@@ -49,70 +50,166 @@ def _dft_udf(positive: bool):
     return F.pandas_udf(run, _SPECTRUM)
 
 
-def _array_dft(df: DataFrame, group: list[str], order: list[str], index_name: str, positive: bool) -> DataFrame:
-    """Collect each group's samples (``_re``, ``_im``) in ``order`` into arrays, transform, explode."""
+def _array_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool) -> DataFrame:
+    """Collect each series (``_re``, ``_im``) in ``order`` into one array, transform, explode."""
     sample = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col("_re"), F.col("_im"))
-    grouped = df.groupBy(*group).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
+    grouped = df.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
     spec = _dft_udf(positive)(F.col("_s._re"), F.col("_s._im"))
     zipped = F.arrays_zip(spec["re"].alias("re"), spec["im"].alias("im"))
-    return grouped.select(*group, F.posexplode(zipped).alias(index_name, "_c")).select(
-        *group, F.col(index_name).cast("long").alias(index_name), F.col("_c.re").alias("_re"), F.col("_c.im").alias("_im")
+    return grouped.select(*keys, F.size("_s").cast("long").alias("_n"), F.posexplode(zipped).alias("_k", "_c")).select(
+        *keys, F.col("_k").cast("long").alias("_k"), "_n", F.col("_c.re").alias("_re"), F.col("_c.im").alias("_im")
     )
 
 
 def series_positions(df: DataFrame, keys: list[str], order: list[str], partitions: int | None = None) -> DataFrame:
-    """0-based position ``_j`` of every row inside its group, in ``order``, without
-    gathering a group in one task: range partitioning spreads a long group over
-    several partitions, a local sort numbers rows inside each partition, and each
-    (group, partition) chunk is offset by the group's rows in earlier partitions.
+    """0-based position ``_j`` of every row inside its group, in ``order``, and the
+    group's size ``_n``, without gathering a group in one task: range partitioning
+    spreads a long group over several partitions, a local sort numbers rows inside
+    each partition, and each (group, partition) chunk is offset by the group's rows
+    in earlier partitions.
+
+    The numbered rows are checkpointed before they are read twice: range bounds
+    come from a sample, so computing them again could place rows differently.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     local = (
         df.repartitionByRange(parts, *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_p", F.spark_partition_id())
         .withColumn("_i", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint()
     )
     chunks = local.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_m"), F.min("_i").alias("_i0"))
-    before = F.sum("_m").over(W.partitionBy(*keys).orderBy("_p").rowsBetween(W.unboundedPreceding, -1))
-    chunks = chunks.select(*keys, "_p", "_i0", F.coalesce(before, F.lit(0)).alias("_off"))
-    return local.join(chunks, [*keys, "_p"]).select(
-        *[c for c in df.columns], (F.col("_off") + F.col("_i") - F.col("_i0")).cast("long").alias("_j")
+    by_key = W.partitionBy(*keys)
+    before = F.sum("_m").over(by_key.orderBy("_p").rowsBetween(W.unboundedPreceding, -1))
+    chunks = chunks.select(
+        *[F.col(k).alias(f"_c{i}") for i, k in enumerate(keys)],
+        F.col("_p").alias("_cp"),
+        (F.coalesce(before, F.lit(0)) - F.col("_i0")).alias("_off"),
+        F.sum("_m").over(by_key).alias("_n"),
+    )
+    same = F.col("_p") == F.col("_cp")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_c{i}"))
+    return local.join(chunks, same).select(
+        *df.columns, (F.col("_off") + F.col("_i")).cast("long").alias("_j"), F.col("_n").cast("long").alias("_n")
     )
 
 
-def _split(n: int) -> tuple[int, int]:
-    """``n = n1 * n2`` with ``n1`` the largest divisor not above sqrt(n)."""
-    n1 = int(n**0.5)
-    while n1 > 1 and n % n1:
-        n1 -= 1
-    return n1, n // n1
+_PAIR = "struct<ar:array<double>,ai:array<double>,br:array<double>,bi:array<double>>"
 
 
-def _four_step(df: DataFrame, keys: list[str], sizes: DataFrame, order: list[str], positive: bool) -> DataFrame:
-    """Distributed DFT of long series: ``n = n1 * n2``, ``j = n2 * j1 + j2``, ``k = k1 + n1 * k2``.
+def _column_blocks(sign: int):
+    """For the samples ``M2 j1 + j2`` of one ``j2``: chirp, transform over ``j1``, twiddle.
 
-    Step 1 transforms, for each ``j2``, the ``n1`` samples ``x[n2 * j1 + j2]``;
-    the results are multiplied by ``exp(+-2 pi i j2 k1 / n)``; step 2 transforms,
-    for each ``k1``, the ``n2`` values over ``j2``.
+    ``a`` is the series times its chirp and ``b`` the conjugate chirp, whose
+    circular convolution of length ``M = M1 M2`` holds the wanted transform.
     """
-    pos = series_positions(df, keys, order).join(F.broadcast(sizes), keys)
-    pos = pos.withColumn("_j1", F.floor(F.col("_j") / F.col("_n2")).cast("long")).withColumn(
-        "_j2", F.col("_j") % F.col("_n2")
+
+    def run(j: pd.Series, re: pd.Series, im: pd.Series, n: pd.Series, m1: pd.Series, m2: pd.Series, j2: pd.Series) -> pd.DataFrame:
+        import numpy as np
+        import pandas as pd
+
+        out = []
+        for js, r, i, n_, m1_, m2_, c in zip(j, re, im, n, m1, m2, j2):
+            js = np.asarray(js, dtype=np.int64)
+            x = np.asarray(r, dtype=np.float64) + 1j * np.asarray(i, dtype=np.float64)
+            at = np.abs(js)
+            chirp = np.exp(sign * 1j * np.pi * ((at * at) % (2 * n_)) / n_)
+            # A negative position stands for the mirrored half of the chirp, M - |j|.
+            slot = np.where(js < 0, m1_ * m2_ + js, js) // m2_
+            a, b = np.zeros(m1_, dtype=complex), np.zeros(m1_, dtype=complex)
+            real = js >= 0
+            a[slot[real]] = (x * chirp)[real]
+            b[slot] = chirp.conj()
+            twiddle = np.exp(-2j * np.pi * (c * np.arange(m1_, dtype=np.int64)) / (m1_ * m2_))
+            a, b = np.fft.fft(a) * twiddle, np.fft.fft(b) * twiddle
+            out.append((a.real, a.imag, b.real, b.imag))
+        return pd.DataFrame(out, columns=["ar", "ai", "br", "bi"])
+
+    return F.pandas_udf(run, _PAIR)
+
+
+def _product_blocks():
+    """For one ``k1``: finish both transforms over ``j2``, multiply, start the way back."""
+
+    def run(j2: pd.Series, ar: pd.Series, ai: pd.Series, br: pd.Series, bi: pd.Series, m1: pd.Series, m2: pd.Series, k1: pd.Series) -> pd.DataFrame:
+        import numpy as np
+        import pandas as pd
+
+        out = []
+        for at, a_re, a_im, b_re, b_im, m1_, m2_, k in zip(j2, ar, ai, br, bi, m1, m2, k1):
+            at = np.asarray(at, dtype=np.int64)
+            a, b = np.zeros(m2_, dtype=complex), np.zeros(m2_, dtype=complex)
+            a[at] = np.asarray(a_re) + 1j * np.asarray(a_im)
+            b[at] = np.asarray(b_re) + 1j * np.asarray(b_im)
+            c = np.fft.ifft(np.fft.fft(a) * np.fft.fft(b))
+            c = c * np.exp(2j * np.pi * (k * np.arange(m2_, dtype=np.int64)) / (m1_ * m2_))
+            out.append((c.real, c.imag))
+        return pd.DataFrame(out, columns=["re", "im"])
+
+    return F.pandas_udf(run, _SPECTRUM)
+
+
+def _result_blocks(sign: int):
+    """For one ``m2``: finish the convolution at ``M2 m1 + m2`` and undo the chirp."""
+
+    def run(k1: pd.Series, re: pd.Series, im: pd.Series, n: pd.Series, m1: pd.Series, m2: pd.Series, at: pd.Series) -> pd.DataFrame:
+        import numpy as np
+        import pandas as pd
+
+        out = []
+        for ks, r, i, n_, m1_, m2_, c in zip(k1, re, im, n, m1, m2, at):
+            x = np.zeros(m1_, dtype=complex)
+            x[np.asarray(ks, dtype=np.int64)] = np.asarray(r) + 1j * np.asarray(i)
+            k = m2_ * np.arange(m1_, dtype=np.int64) + c
+            y = np.fft.ifft(x)[k < n_]
+            k = k[k < n_]
+            y = y * np.exp(sign * 1j * np.pi * ((k * k) % (2 * n_)) / n_)
+            out.append((y.real, y.imag))
+        return pd.DataFrame(out, columns=["re", "im"])
+
+    return F.pandas_udf(run, _SPECTRUM)
+
+
+def _block_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool) -> DataFrame:
+    """Distributed DFT of series of any length ``n``, also a prime one.
+
+    ``jk = (j^2 + k^2 - (k - j)^2) / 2`` turns the transform into a circular
+    convolution of a power-of-two length ``M >= 2n - 1``.  With ``M = M1 M2`` both
+    factors near ``sqrt(M)``, three shuffles carry it out, and no task needs more
+    than one block of ``M1`` or ``M2`` values at a time.
+    """
+    sign = 1 if positive else -1
+    bits = F.ceil(F.log2((2 * F.col("_n")).cast("double"))).cast("int")
+    pos = series_positions(df, keys, order).withColumn("_bits", bits)
+    m1 = F.expr("shiftleft(1L, _bits div 2)").alias("_m1")
+    m2 = F.expr("shiftleft(1L, _bits - _bits div 2)").alias("_m2")
+    mirrored = F.when(F.col("_j") > 0, F.array("_j", -F.col("_j"))).otherwise(F.array("_j"))
+    size = [*keys, "_n", "_m1", "_m2"]
+    rows = pos.select(*keys, "_n", m1, m2, "_re", "_im", F.explode(mirrored).alias("_j"))
+    # M is a multiple of M2, so the mirrored position M - |j| has the residue of -|j|.
+    blocks = rows.groupBy(*size, F.pmod("_j", "_m2").alias("_j2")).agg(
+        F.collect_list(F.struct("_j", "_re", "_im")).alias("_s")
+    )
+    ab = _column_blocks(sign)("_s._j", "_s._re", "_s._im", "_n", "_m1", "_m2", "_j2")
+    ab = blocks.select(*size, "_j2", ab.alias("_ab")).select(
+        *size, "_j2", F.posexplode(F.arrays_zip("_ab.ar", "_ab.ai", "_ab.br", "_ab.bi")).alias("_k1", "_v")
+    )
+    product = ab.groupBy(*size, "_k1").agg(F.collect_list(F.struct("_j2", "_v.*")).alias("_s"))
+    c = _product_blocks()("_s._j2", "_s.ar", "_s.ai", "_s.br", "_s.bi", "_m1", "_m2", "_k1")
+    c = product.select(*size, "_k1", c.alias("_c")).select(
+        *size, "_k1", F.posexplode(F.arrays_zip("_c.re", "_c.im")).alias("_at", "_v")
     )
-    step1 = _array_dft(pos, [*keys, "_n", "_n1", "_n2", "_j2"], ["_j1"], "_k1", positive)
-    # Twiddle angle from the exact integer product, reduced modulo n.
-    ang = F.lit(2 * np.pi) * ((F.col("_j2") * F.col("_k1")) % F.col("_n")).cast("double") / F.col("_n")
-    ang = ang if positive else -ang
-    c, s = F.cos(ang), F.sin(ang)
-    tw = step1.select(
-        *keys, "_n", "_n1", "_n2", "_j2", "_k1",
-        (F.col("_re") * c - F.col("_im") * s).alias("_re"),
-        (F.col("_re") * s + F.col("_im") * c).alias("_im"),
+    last = c.groupBy(*size, "_at").agg(F.collect_list(F.struct("_k1", "_v.*")).alias("_s"))
+    y = _result_blocks(sign)("_s._k1", "_s.re", "_s.im", "_n", "_m1", "_m2", "_at")
+    y = last.select(*size, "_at", y.alias("_y")).select(
+        *size, "_at", F.posexplode(F.arrays_zip("_y.re", "_y.im")).alias("_i", "_v")
     )
-    step2 = _array_dft(tw, [*keys, "_n", "_n1", "_n2", "_k1"], ["_j2"], "_k2", positive)
-    return step2.select(*keys, (F.col("_k1") + F.col("_n1") * F.col("_k2")).alias("_k"), "_n", "_re", "_im")
+    k = F.col("_m2") * F.col("_i") + F.col("_at")
+    return y.select(*keys, k.alias("_k"), "_n", F.col("_v.re").alias("_re"), F.col("_v.im").alias("_im"))
 
 
 def _transform(
@@ -124,31 +221,22 @@ def _transform(
     index_name: str,
     positive: bool,
     scale: bool,
-    long_series: int,
+    array_samples: int,
 ) -> DataFrame:
-    """DFT of every series; long ones by the four-step method, the rest as one array each."""
+    """DFT of every series, as one array or in blocks by its length."""
     src = series.select(
         *keys, *[c for c in order if c not in keys], F.col(re).cast("double").alias("_re"),
         (F.col(im).cast("double") if im else F.lit(0.0)).alias("_im"),
     )
-    counts = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # At most rows / long_series series are long, so this list has a proven bound.
-    long_rows = counts.where(F.col("_n") > long_series).collect()
-    splits = {tuple(r[k] for k in keys): (r["_n"], *_split(r["_n"])) for r in long_rows}
-    splits = {k: v for k, v in splits.items() if v[1] > 1}
-    short = src
-    parts = []
-    if splits:
-        schema = T.StructType(
-            [*[src.schema[k] for k in keys], *[T.StructField(c, T.LongType()) for c in ("_n", "_n1", "_n2")]]
+    long = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > array_samples)
+    if long.isEmpty():
+        out = _array_dft(src, keys, order, positive)
+    else:
+        listed = long.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(keys)])
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_l{i}")) for i, k in enumerate(keys)])
+        out = _array_dft(src.join(listed, same, "left_anti"), keys, order, positive).unionByName(
+            _block_dft(src.join(listed, same, "left_semi"), keys, order, positive)
         )
-        sizes = series.sparkSession.createDataFrame([(*k, *v) for k, v in splits.items()], schema)
-        long_part = src.join(F.broadcast(sizes.select(*keys)), keys, "left_semi")
-        short = src.join(F.broadcast(sizes.select(*keys)), keys, "left_anti")
-        parts.append(_four_step(long_part, keys, sizes, order, positive))
-    small = _array_dft(short, keys, order, "_k", positive).join(counts, keys)
-    parts.append(small.select(*keys, "_k", "_n", "_re", "_im"))
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     n = F.col("_n").cast("double")
     return out.select(
         *keys,
@@ -159,20 +247,21 @@ def _transform(
 
 
 def fourier_transform(
-    series: DataFrame, keys: list[str], order: list[str], value: str = "x", long_series: int = LONG_SERIES
+    series: DataFrame, keys: list[str], order: list[str], value: str = "x", array_samples: int = ARRAY_SAMPLES
 ) -> DataFrame:
     """Forward transform of every series: one row per series and ``k`` with ``re`` and ``im``.
 
-    Samples are taken in ``order`` and treated as evenly spaced.  Series up to
-    ``long_series`` samples travel as one array each, many per Arrow batch;
-    longer ones use the distributed four-step method.
+    Samples are taken in ``order``, which must be unique inside a series, and
+    treated as evenly spaced.  Series up to ``array_samples`` samples travel as
+    one array each, many per Arrow batch; longer ones are transformed in blocks
+    spread over the cluster, exactly and at any length.
     """
-    return _transform(series, keys, order, value, None, "k", True, False, long_series)
+    return _transform(series, keys, order, value, None, "k", True, False, array_samples)
 
 
-def inverse_fourier_transform(spectra: DataFrame, keys: list[str], long_series: int = LONG_SERIES) -> DataFrame:
+def inverse_fourier_transform(spectra: DataFrame, keys: list[str], array_samples: int = ARRAY_SAMPLES) -> DataFrame:
     """Inverse transform of spectra ``(keys..., k, re, im)``: one row per series and ``j``."""
-    return _transform(spectra, keys, ["k"], "re", "im", "j", False, True, long_series)
+    return _transform(spectra, keys, ["k"], "re", "im", "j", False, True, array_samples)
 
 
 def rank_regression(values: DataFrame, keys: list[str], x: str = "x", partitions: int | None = None) -> DataFrame:

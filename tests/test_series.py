@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featline.operators.series import fourier_transform, inverse_fourier_transform, rank_regression
 
@@ -56,18 +57,34 @@ def test_rank_regression_of_a_series_spread_over_partitions(spark):
         assert out[key]["r2"] == pytest.approx(r2, rel=1e-9)
 
 
-@pytest.mark.parametrize("n", [12, 35, 64, 97])
-def test_four_step_transform_matches_numpy(spark, n):
-    rng = np.random.default_rng(n)
-    vals = rng.normal(50, 20, n)
+def _spectrum(df, n, index):
+    out = np.full(n, np.nan, dtype=complex)
+    p = df.where("key = 'long'").toPandas()
+    assert len(p) == n
+    out[p[index]] = p["re"] + 1j * p["im"]
+    return out
+
+
+@pytest.mark.parametrize("n", [9, 12, 35, 64, 97])
+def test_block_transform_matches_numpy(spark, n):
+    vals = np.random.default_rng(n).normal(50, 20, n)
     rows = [("long", i, float(v)) for i, v in enumerate(vals)] + [("short", i, float(v)) for i, v in enumerate([1.0, 2.0, 3.0, 4.0])]
     df = spark.createDataFrame(rows, "key string, pos int, x double")
-    fwd = fourier_transform(df, ["key"], ["pos"], long_series=8)
-    got = {(r["key"], r["k"]): complex(r["re"], r["im"]) for r in fwd.collect()}
-    want = np.fft.ifft(vals, norm="forward")
+    fwd = fourier_transform(df, ["key"], ["pos"], array_samples=8).cache()
     tol = 1e-9 * np.abs(vals).sum()
-    assert all(abs(got[("long", k)] - want[k]) < tol for k in range(n))
-    assert abs(got[("short", 1)] - (-2 - 2j)) < 1e-9
-    back = inverse_fourier_transform(fwd, ["key"], long_series=8)
-    rec = {(r["key"], r["j"]): complex(r["re"], r["im"]) for r in back.collect()}
-    assert all(abs(rec[("long", j)] - vals[j]) < tol for j in range(n))
+    assert np.abs(_spectrum(fwd, n, "k") - np.fft.ifft(vals, norm="forward")).max() < tol
+    short = {r["k"]: complex(r["re"], r["im"]) for r in fwd.where("key = 'short'").collect()}
+    assert len(short) == 4 and abs(short[1] - (-2 - 2j)) < 1e-9
+    back = inverse_fourier_transform(fwd, ["key"], array_samples=8)
+    assert np.abs(_spectrum(back, n, "j") - vals).max() < tol
+
+
+@pytest.mark.parametrize("n", [262_144, 131_101])  # a power of two and a prime
+def test_long_series_spread_over_partitions(spark, n):
+    x = F.pmod(F.xxhash64("id"), F.lit(1000)).cast("double")
+    df = spark.range(n).select(F.lit("long").alias("key"), F.col("id").alias("pos"), x.alias("x"))
+    vals = df.orderBy("pos").toPandas()["x"].to_numpy()
+    fwd = fourier_transform(df.repartition(8), ["key"], ["pos"]).cache()
+    tol = 1e-6 * np.abs(vals).sum()
+    assert np.abs(_spectrum(fwd, n, "k") - np.fft.ifft(vals, norm="forward")).max() < tol
+    assert np.abs(_spectrum(inverse_fourier_transform(fwd, ["key"]), n, "j") - vals).max() < 1e-6
