@@ -31,6 +31,7 @@ result:
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -56,9 +57,13 @@ from featline.operators.spec import (
     Window,
 )
 
-# Position of the prefix piece after every whole bucket when pieces are ordered.
+# Positions of the prefix piece after, and of the suffix piece before, every whole
+# bucket when pieces are ordered (bucket numbers are negative before 1970).
 _LAST_PIECE = 1 << 40
-_FIRST_PIECE = -1
+_FIRST_PIECE = -(1 << 40)
+
+# Windows are told apart by the bits of one long.
+_MASK_BITS = 62
 
 # State fields each aggregate needs.
 _NEEDS = {
@@ -139,6 +144,25 @@ def label_keys(labels: DataFrame) -> DataFrame:
     )
 
 
+def within_label_range(facts: DataFrame, keys: DataFrame, windows: list[Window]) -> DataFrame:
+    """Facts that lie between the earliest window start and the latest label.
+
+    The bounds are scalar subqueries over the label keys, so facts outside them
+    are dropped at the scan and never shuffled.
+    """
+    out = facts.where(F.col("fact_time") < keys.select(F.max("label_time")).scalar())
+    if all(w.bounded for w in windows):
+        starts = [window_start(F.col("label_time"), w) for w in windows]
+        first = F.least(*starts) if len(starts) > 1 else starts[0]
+        out = out.where(F.col("fact_time") > keys.select(F.min(first)).scalar())
+    return out
+
+
+def of_labelled_entities(facts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Facts of the entities in ``labels``: for a few labels against a long fact log."""
+    return facts.join(labels.select("entity").distinct(), "entity", "left_semi")
+
+
 def attach(labels: DataFrame, feats: DataFrame, spec: FeatureSpec, names: list[str]) -> DataFrame:
     """Left-join features to every usable label row and apply empty-window defaults."""
     base = labels.where(F.col("entity").isNotNull() & F.col("label_time").isNotNull())
@@ -206,15 +230,13 @@ def point_in_time_features(
     """
     if not spec.features:
         raise SpecError("no features requested")
-    if len(spec.windows) > 62:
-        raise SpecError("at most 62 distinct windows per job")
     names = [f.name for f in spec.features]
     if len(set(names)) != len(names):
         raise SpecError("feature names repeat")
-    f = prepare_facts(facts, spec)
     keys = label_keys(labels)
+    f = within_label_range(prepare_facts(facts, spec), keys, spec.windows)
     if strategy == "sweep":
-        feats = _sweep_features(keys, f, spec)
+        feats = _sweep_all_windows(keys, f, spec)
     elif strategy == "pairs":
         feats = _pair_features(keys, f, spec)
     else:
@@ -565,6 +587,16 @@ def _member(att: str, bit: int):
     return pred
 
 
+def _sweep_all_windows(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Sweep the features, at most ``_MASK_BITS`` distinct windows at a time."""
+    parts = []
+    for i in range(0, len(spec.windows), _MASK_BITS):
+        wins = set(spec.windows[i : i + _MASK_BITS])
+        part = replace(spec, features=[ft for ft in spec.features if ft.window in wins])
+        parts.append(_sweep_features(keys, f, part))
+    return reduce(lambda a, b: a.join(b, ["entity", "label_time"], "full"), parts)
+
+
 def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
     need = _needed_fields(spec)
     windows = spec.windows
@@ -631,14 +663,18 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
             "x",
             F.lit(1).alias("_kind"),
         )
-        rows = facts_rows.unionByName(bounds).withColumn("_b", bucket_of(F.col("fact_time"), gran))
-        if "gx" in need:
+
+        def timed(rows: DataFrame, gran: str = gran) -> DataFrame:
+            rows = rows.withColumn("_b", bucket_of(F.col("fact_time"), gran))
+            if "gx" not in need:
+                return rows.withColumns({"_xt": F.lit(None).cast("double"), "_gr": F.lit(None).cast("double")})
             start = bucket_start(F.col("fact_time"), gran)
-            rows = rows.withColumn("_xt", days_between(start, F.col("fact_time"))).withColumn(
-                "_gr", days_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), start)
+            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            return rows.withColumns(
+                {"_xt": days_between(start, F.col("fact_time")), "_gr": days_between(epoch, start)}
             )
-        else:
-            rows = rows.withColumn("_xt", F.lit(None).cast("double")).withColumn("_gr", F.lit(None).cast("double"))
+
+        rows = timed(facts_rows.unionByName(bounds))
         part = ["entity", "attribute", "_b"]
         asc = W.partitionBy(*part).orderBy("fact_time", "_kind", "seq")
         if "fl" in need:
@@ -658,8 +694,8 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
         run_desc = desc.rowsBetween(W.unboundedPreceding, W.currentRow)
         fields = [k_ for k_ in _FIELD_ORDER if k_ in exprs]
         ea, ed = _state_exprs(need, run_asc), _state_exprs(need, run_desc)
-        # One sweep per (entity, attribute, bucket) partition; every piece below
-        # is read off it, so the facts are scanned and shuffled once.
+        # One sweep per (entity, attribute, bucket) partition gives both boundary
+        # pieces, so the facts themselves are shuffled once.
         swept = rows.select(
             "*",
             F.row_number().over(desc).alias("_pos"),
@@ -685,11 +721,18 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
             "_mask",
             *[F.col("_d_" + k_).alias(k_) for k_ in fields],
         )
-        # Whole buckets: at the last row in descending order the descending
-        # running state covers the entire bucket.
-        buckets = swept.where(F.col("_pos") == F.col("_rows")).select(
-            "entity", "attribute", "_b", *[F.col("_d_" + k_).alias(k_) for k_ in fields]
-        )
+        if "fl" in need:
+            # Value changes need the facts in order: at the last row in descending
+            # order the descending running state covers the entire bucket.
+            buckets = swept.where(F.col("_pos") == F.col("_rows")).select(
+                "entity", "attribute", "_b", *[F.col("_d_" + k_).alias(k_) for k_ in fields]
+            )
+        else:
+            # Everything else is totalled before the shuffle: one row per bucket
+            # leaves each task, not the facts themselves.
+            buckets = (
+                timed(facts_rows).withColumn("_flip", F.lit(0)).groupBy(*part).agg(*[exprs[k_].alias(k_) for k_ in fields])
+            )
         lb = bucket_of(F.col("label_time"), gran)
         bounded = [w for w in wins if w.bounded]
         sb = {w: bucket_of(window_start(F.col("label_time"), w), gran) for w in bounded}

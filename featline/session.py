@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew splits),
+# streaming state kept on disk rather than in executor memory,
 # and wall-clock timestamps read as ``timestamp_ntz``.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -50,14 +53,3 @@ def shared_dir(spark: SparkSession) -> str:
     d = tempfile.mkdtemp(prefix="featline-")
     sc.setCheckpointDir(d)
     return sc.getCheckpointDir() or d
-
-
-def new_output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared directory for one run of a job."""
-    base = shared_dir(spark).rstrip("/")
-    import uuid
-
-    path = f"{base}/featline/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path

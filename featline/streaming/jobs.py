@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featline.operators.engine import point_in_time_features
+from featline.operators.engine import of_labelled_entities, point_in_time_features
 from featline.operators.spec import CATEGORICAL, Feature, FeatureSpec
 from featline.plans.matrix import SPINE_COLUMNS, flagship_spec
+from featline.session import shared_dir
 from featline.sources.sinks import job_output_path
 from featline.sources.tables import read_table
 from featline.streaming.tables import BatchFolder, VersionedTable, run_available, stream_table
@@ -44,8 +45,10 @@ def ingest_fact_stream(spark: SparkSession, facts: DataFrame, root: str) -> tupl
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         ok = F.col("entity").isNotNull() & F.col("fact_time").isNotNull()
+        batch = batch.persist()
         clean.write(batch.where(ok), batch_id)
         quarantine.write(batch.where(~ok), batch_id)
+        batch.unpersist()
 
     run_available(facts.dropDuplicates(["fact_id"]).writeStream.foreachBatch(per_batch), f"{root}/_checkpoint")
     return clean.read(spark, schema), quarantine.read(spark, schema)
@@ -86,7 +89,7 @@ def latest_values_stream(spark: SparkSession, facts: DataFrame, root: str) -> Da
     table = VersionedTable(f"{root}/latest", ["entity", "attribute"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(spark, batch, batch_id, batch_id + 1)
+        table.upsert(spark, batch, batch_id or None, batch_id + 1)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint")
     out = table.read(spark, agg.schema)
@@ -107,7 +110,7 @@ def _counts_query(spark: SparkSession, agg: DataFrame, root: str, name: str) ->
     table = VersionedTable(f"{root}/{name}", ["attribute", "day"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(spark, batch, batch_id, batch_id + 1)
+        table.upsert(spark, batch, batch_id or None, batch_id + 1)
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{root}/_checkpoint_{name}")
     out = table.read(spark, agg.schema)
@@ -168,7 +171,7 @@ def label_features_stream(
     holder = {}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        out = point_in_time_features(batch, facts, spec)
+        out = point_in_time_features(batch, of_labelled_entities(facts, batch), spec)
         holder["schema"] = out.schema
         sink.write(out, batch_id)
 
@@ -193,14 +196,15 @@ def stream_label_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def touched_labels(labels: DataFrame, new_facts: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Labels with at least one of ``new_facts`` inside one of their windows."""
     attrs = spec.attributes
-    widest = max(spec.windows, key=lambda w: (w.unit == "all", w.unit == "month", w.n))
+    widest = {}
+    for w in sorted(spec.windows, key=lambda w: w.n or 0):
+        widest[w.unit] = w
     probe = new_facts.where(F.col("attribute").isin(attrs)).select(
         "entity", F.lit("new").alias("attribute"), F.lit("1").alias("value"), "fact_time", "seq"
     )
-    hit = point_in_time_features(
-        labels, probe, FeatureSpec([Feature("_hits", "new", "count", widest, CATEGORICAL)])
-    )
-    return hit.where(F.col("_hits") > 0).drop("_hits")
+    counts = [Feature(f"_hits_{unit}", "new", "count", w, CATEGORICAL) for unit, w in widest.items()]
+    hit = point_in_time_features(labels, of_labelled_entities(probe, labels), FeatureSpec(counts))
+    return hit.where(F.greatest(F.lit(0), *[F.col(c.name) for c in counts]) > 0).select(*labels.columns)
 
 
 def refresh_features(
@@ -215,8 +219,9 @@ def refresh_features(
 ) -> DataFrame:
     """Recompute labels touched by ``new_facts`` over ``all_facts`` and upsert them by ``label_id``."""
     schema = point_in_time_features(labels.limit(0), all_facts.limit(0), spec).schema
-    touched = touched_labels(labels, new_facts, spec)
-    fresh = point_in_time_features(touched, all_facts, spec)
+    shared_dir(spark)
+    touched = touched_labels(labels, new_facts, spec).checkpoint()
+    fresh = point_in_time_features(touched, of_labelled_entities(all_facts, touched), spec)
     table.upsert(spark, fresh, base_version, new_version)
     return table.read(spark, schema, version=new_version)
 

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featline.session import shared_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -160,10 +162,18 @@ class VersionedTable:
         return [r[0] for r in df.select(self._bucket().alias("_b")).distinct().collect()]
 
     def upsert(self, spark: SparkSession, updates: DataFrame, base_version: int | None, new_version: int) -> None:
-        """Rows of ``updates`` replace rows with equal keys; untouched buckets are not rewritten."""
-        if base_version is None or base_version not in self.versions(spark):
+        """Rows of ``updates`` replace rows with equal keys; untouched buckets are not rewritten.
+
+        Without a ``base_version`` the updates are the first version.  The updates
+        are computed once and kept in the shared folder while they are merged.
+        """
+        shared_dir(spark)
+        updates = updates.checkpoint()
+        if base_version is None:
             self.write(updates, new_version)
             return
+        if base_version not in self.versions(spark):
+            raise ValueError(f"{self.root} has no version {base_version} to update")
         base = self._load(spark, base_version)
         touched = set(self._touched_buckets(updates))
         paths = sorted({v for k, v in base.items() if k in touched})

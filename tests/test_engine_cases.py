@@ -9,55 +9,57 @@ from helpers import by_id, facts_df, labels_df
 
 STRATEGIES = ["sweep", "pairs"]
 
-# Two entities with status and balance facts, listed out of time order.
-SMOKE_FACTS = [
-    ("1", "status", "23", "2018-06-25 16:00:00", 1),
-    ("1", "balance", "1200", "2018-06-25 16:00:00", 2),
-    ("1", "status", "24", "2018-07-03 16:00:00", 5),
-    ("1", "balance", "1500", "2018-07-03 16:00:00", 6),
-    ("2", "status", "50", "2018-07-03 16:00:00", 11),
-    ("1", "status", "24", "2018-06-29 16:00:00", 3),
-    ("1", "balance", "1500", "2018-06-29 16:00:00", 4),
-    ("1", "status", "25", "2018-08-01 15:00:00", 7),
-    ("1", "balance", "1500", "2018-08-01 15:00:00", 8),
-    ("1", "status", "25", "2018-08-01 16:00:00", 9),
-    ("1", "balance", "2000", "2018-08-01 16:00:00", 10),
-    ("2", "balance", "20000", "2018-07-03 16:00:00", 12),
-    ("2", "status", "51", "2018-08-01 16:00:00", 13),
-    ("2", "balance", "20000", "2018-08-01 16:00:00", 14),
+# Made up for the test: one reader of a library with loans and visits, and one whose
+# only facts lie outside every window.
+LIBRARY_FACTS = [
+    ("ada", "loans", "7", "2021-02-15 09:00:00", 1),
+    ("ada", "loans", "4", "2021-03-10 09:00:00", 2),
+    ("ada", "loans", "10", "2021-03-20 09:00:00", 3),
+    ("ada", "visits", "1", "2021-01-05 18:30:00", 4),
+    ("ada", "visits", "4", "2021-02-28 12:00:00", 5),
+    ("ada", "visits", "1", "2021-03-31 23:59:59", 6),
+    ("bo", "loans", "9", "2020-12-31 08:00:00", 7),
+    ("bo", "loans", "3", "2021-04-01 00:00:00", 8),
 ]
-SMOKE_LABELS = [(1, "1", "2018-07-01 16:00:00"), (2, "1", "2018-08-01 16:00:00"), (3, "2", "2018-08-01 15:00:00")]
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_worked_example(spark, strategy):
-    spec = FeatureSpec.cross(
-        {"status": "int", "balance": "int"},
-        ["count", "sum", "mean", "min", "max", "stddev", "skew", "first", "last"],
-        [1, 2, 6, 18],
-    )
-    out = by_id(point_in_time_features(labels_df(spark, SMOKE_LABELS), facts_df(spark, SMOKE_FACTS), spec, strategy=strategy))
+    aggs = ["count", "sum", "mean", "min", "max", "stddev", "skew", "first", "last"]
+    spec = FeatureSpec.cross({"loans": "int", "visits": "int"}, aggs, [1, 3])
+    labels = labels_df(spark, [(1, "ada", "2021-04-01 00:00:00"), (2, "bo", "2021-04-01 00:00:00")])
+    out = by_id(point_in_time_features(labels, facts_df(spark, LIBRARY_FACTS), spec, strategy=strategy))
     want = {
-        (1, "status", (1, 2, 6, 18)): (2, 47, 23.5, 23, 24, 0.707107, 0.0, "23", "24"),
-        (1, "balance", (1, 2, 6, 18)): (2, 2700, 1350, 1200, 1500, 212.132034, 0.0, "1200", "1500"),
-        (2, "status", (1,)): (2, 49, 24.5, 24, 25, 0.707107, 0.0, "24", "25"),
-        (2, "balance", (1,)): (2, 3000, 1500, 1500, 1500, 0.0, None, "1500", "1500"),
-        (2, "status", (2, 6, 18)): (4, 96, 24, 23, 25, 0.816497, 0.0, "23", "25"),
-        (2, "balance", (2, 6, 18)): (4, 5700, 1425, 1200, 1500, 150.0, -1.154701, "1200", "1500"),
-        (3, "status", (1, 2, 6, 18)): (1, 50, 50, 50, 50, None, None, "50", "50"),
-        (3, "balance", (1, 2, 6, 18)): (1, 20000, 20000, 20000, 20000, None, None, "20000", "20000"),
+        (1, "loans", 1): (2, 14, 7, 4, 10, 18**0.5, 0.0, "4", "10"),
+        (1, "loans", 3): (3, 21, 7, 4, 10, 3.0, 0.0, "7", "10"),
+        (1, "visits", 1): (1, 1, 1, 1, 1, None, None, "1", "1"),
+        # Deviations -1, 2, -1 from the mean 2: squares add to 6, cubes to 6.
+        (1, "visits", 3): (3, 6, 2, 1, 4, 3**0.5, 0.5**0.5, "1", "1"),
+        (2, "loans", 1): (0, None, None, None, None, None, None, None, None),
+        (2, "loans", 3): (0, None, None, None, None, None, None, None, None),
     }
-    aggs = ["count", "sum", "mean", "min", "max", "stddev", "skew", "first", "last"]
-    for (lid, att, wins), vals in want.items():
-        for w in wins:
-            for agg, v in zip(aggs, vals):
-                got = out[lid][f"{att}_{agg}_{w}"]
-                if v is None:
-                    assert got is None, (lid, att, agg, w, got)
-                elif isinstance(v, str):
-                    assert got == v, (lid, att, agg, w)
-                else:
-                    assert got == pytest.approx(v, abs=1e-6), (lid, att, agg, w, got)
+    for (label, attribute, window), values in want.items():
+        for agg, v in zip(aggs, values):
+            got = out[label][f"{attribute}_{agg}_{window}"]
+            assert got == (pytest.approx(v, abs=1e-9) if isinstance(v, (int, float)) else v), (label, attribute, agg, window)
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_value_changes_before_1970(spark, strategy):
+    rows = [("e", "c", v, t, i) for i, (v, t) in enumerate([("a", "1968-01-20 00:00:00"), ("a", "1968-02-10 00:00:00"), ("b", "1968-03-05 00:00:00")])]
+    labels = labels_df(spark, [(1, "e", "1968-03-15 00:00:00")])
+    spec = FeatureSpec([Feature("flips", "c", "num_flips", Window(2), CATEGORICAL)])
+    assert by_id(point_in_time_features(labels, facts_df(spark, rows), spec, strategy=strategy))[1]["flips"] == 1
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_seventy_windows(spark, strategy):
+    facts = facts_df(spark, [("e", "a", "1", "2020-04-20 00:00:00", 1), ("e", "a", "1", "2015-04-20 00:00:00", 2)])
+    labels = labels_df(spark, [(1, "e", "2020-05-01 00:00:00"), (2, "none", "2020-05-01 00:00:00")])
+    spec = FeatureSpec.cross({"a": CONTINUOUS}, ["count"], list(range(1, 71)))
+    out = by_id(point_in_time_features(labels, facts, spec, strategy=strategy))
+    assert [out[1][f"a_count_{n}"] for n in range(1, 71)] == [1] * 60 + [2] * 10
+    assert out[2]["a_count_70"] == 0
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
