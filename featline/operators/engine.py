@@ -5,22 +5,21 @@ entity's facts with ``L - w < fact_time < L``.  Two strategies compute the same
 result:
 
 ``sweep`` (default, built for skewed data)
-    A window ``(S, L)`` is cut along bucket boundaries (calendar months, or days
-    for day windows under 31 days) into three kinds of pieces:
+    A window ``(S, L)`` is cut along day and month boundaries:
 
-    * the *suffix* of ``S``'s bucket (facts after ``S``),
-    * the *whole buckets* strictly between ``S`` and ``L``,
-    * the *prefix* of ``L``'s bucket (facts before ``L``).
+    * the rest of ``S``'s day and the part of ``L``'s day before it,
+    * the *whole days* of the months in which ``S`` and ``L`` lie,
+    * the *whole months* between them.
 
     Label boundary rows are unioned into the facts and one sort-based sweep per
-    ``(entity, attribute, bucket)`` partition yields running aggregates at every
-    boundary, so a suffix or prefix piece is read off a single row.  Whole-bucket
-    aggregates come from the same partitions.  Each label then merges at most
-    ``1 + windows + widest window`` pieces per attribute with a stable
-    (Chan et al.) moment merge.  No label is ever paired with individual facts
-    outside its own two boundary buckets, so a busy entity costs
-    ``O(facts + labels x window length)`` instead of ``O(facts x labels)``, and
-    its work is spread over one partition per bucket.
+    ``(entity, attribute, day)`` partition yields running aggregates at every
+    boundary, so the part of a day is read off a single row.  Day totals are
+    aggregated before they are shuffled and then gathered by month, at most 31 to
+    a month.  Each label merges its pieces with a stable (Chan et al.) moment
+    merge.  The facts themselves are shuffled once, a busy entity is spread over
+    one partition per day, and no label is paired with individual facts.  A
+    whole-history window merges the months that hold facts, so one very old fact
+    adds one month, not all months since.
 
 ``pairs``
     The direct formulation: an equi-join on entity with a residual range filter,
@@ -46,7 +45,6 @@ from featline.functions.timeutil import (
     minus_days,
     minus_months,
     month_index,
-    month_start,
 )
 from featline.functions.values import numeric_value
 from featline.operators.spec import (
@@ -57,8 +55,8 @@ from featline.operators.spec import (
     Window,
 )
 
-# Positions of the prefix piece after, and of the suffix piece before, every whole
-# bucket when pieces are ordered (bucket numbers are negative before 1970).
+# Positions of the label day's piece after, and of the start day's piece before, every
+# whole day when pieces are ordered (day numbers are negative before 1970).
 _LAST_PIECE = 1 << 40
 _FIRST_PIECE = -(1 << 40)
 
@@ -96,14 +94,6 @@ def in_window(fact_time: Column, label_time: Column, w: Window) -> Column:
     return cond if start is None else cond & (fact_time > start)
 
 
-def bucket_of(ts: Column, granularity: str) -> Column:
-    return month_index(ts) if granularity == "month" else day_index(ts)
-
-
-def bucket_start(ts: Column, granularity: str) -> Column:
-    return month_start(ts) if granularity == "month" else day_start(ts)
-
-
 # ---------------------------------------------------------------------------
 # Inputs
 # ---------------------------------------------------------------------------
@@ -434,9 +424,9 @@ _FIELD_ORDER = [
 ]
 
 
-def _piece_struct(need: set[str], suffix: bool) -> Column:
-    """Normalise a row's state columns into a piece struct (ordering fields first)."""
-    fields = [F.col("_ord").cast("long").alias("ord"), F.col("_mask").cast("long").alias("mask"), F.col("attribute")]
+def _state_fields(need: set[str], suffix: bool = False) -> list[Column]:
+    """A row's state columns in their common order and shape."""
+    fields = []
     for k in _FIELD_ORDER:
         if k not in need:
             continue
@@ -449,7 +439,12 @@ def _piece_struct(need: set[str], suffix: bool) -> Column:
             # sharing the first position, the minimum picks the flagged one.
             c = c + F.coalesce(F.col("nf")["f"], F.lit(0)).cast("long")
         fields.append(c.alias(k))
-    return F.struct(*fields)
+    return fields
+
+
+def _piece_struct(order: Column, mask: Column, state: list[Column]) -> Column:
+    """One piece of one attribute: where it stands in time, the windows it belongs to, its state."""
+    return F.struct(order.cast("long").alias("ord"), mask.cast("long").alias("mask"), F.col("attribute"), *state)
 
 
 def _zero_state(need: set[str], piece_type: T.StructType) -> Column:
@@ -520,9 +515,8 @@ def _merge(need: set[str]):
         if "ng" in need:
             out.append((a["ng"] + p["ng"]).alias("ng"))
         if "gx" in need:
-            # Times are measured from each piece's own bucket start ``gr`` (a whole
-            # day number), so offsets between pieces are exact and the in-bucket
-            # part stays small.
+            # Times are measured from the day ``gr`` on which a piece begins (a whole
+            # number), so offsets between pieces are exact and the rest stays small.
             first = a["n"] == 0
             out.append(F.when(first, p["gr"]).otherwise(a["gr"]).alias("gr"))
             dx = F.when(first, F.lit(0.0)).otherwise((p["gr"] - a["gr"]) + (p["gx"] - a["gx"]))
@@ -580,13 +574,6 @@ def finish(agg: str, s: Column) -> Column:
     raise SpecError(agg)
 
 
-def _member(att: str, bit: int):
-    def pred(p: Column) -> Column:
-        return (p["attribute"] == F.lit(att)) & ((p["mask"].bitwiseAND(F.lit(bit))) != 0)
-
-    return pred
-
-
 def _sweep_all_windows(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Sweep the features, at most ``_MASK_BITS`` distinct windows at a time."""
     parts = []
@@ -597,206 +584,239 @@ def _sweep_all_windows(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> Data
     return reduce(lambda a, b: a.join(b, ["entity", "label_time"], "full"), parts)
 
 
+def _boundary_rows(keys: DataFrame, widx: dict[Window, int], vtype: T.DataType) -> DataFrame:
+    """One row per label and attribute at the label time and at each bounded window's start."""
+    marks = [
+        F.struct(
+            F.col("label_time").alias("t"),
+            F.lit(0).alias("role"),
+            F.lit(_LAST_PIECE).cast("long").alias("ord"),
+            F.lit(sum(1 << i for i in widx.values())).cast("long").alias("mask"),
+        )
+    ] + [
+        F.struct(
+            window_start(F.col("label_time"), w).alias("t"),
+            F.lit(1).alias("role"),
+            F.lit(_FIRST_PIECE).cast("long").alias("ord"),
+            F.lit(1 << i).cast("long").alias("mask"),
+        )
+        for w, i in widx.items()
+        if w.bounded
+    ]
+    return keys.select("entity", "attribute", "label_time", F.explode(F.array(*marks)).alias("_m")).select(
+        "entity",
+        "attribute",
+        F.col("_m.t").alias("fact_time"),
+        F.col("label_time").alias("_lt"),
+        F.col("_m.role").alias("_role"),
+        F.col("_m.ord").alias("_ord"),
+        F.col("_m.mask").alias("_mask"),
+        F.lit(None).cast(vtype).alias("value"),
+        F.lit(None).cast("long").alias("seq"),
+        F.lit(None).cast("double").alias("x"),
+        F.lit(0).alias("_kind"),
+    )
+
+
+def _with_day(rows: DataFrame, need: set[str]) -> DataFrame:
+    rows = rows.withColumns({"_day": day_index("fact_time"), "_month": month_index("fact_time")})
+    if "gx" not in need:
+        return rows.withColumns({"_xt": F.lit(None).cast("double"), "_gr": F.lit(None).cast("double")})
+    return rows.withColumns(
+        {"_xt": days_between(day_start("fact_time"), "fact_time"), "_gr": F.col("_day").cast("double")}
+    )
+
+
+def _day_sweep(f: DataFrame, bounds: DataFrame, need: set[str]) -> tuple[DataFrame, DataFrame]:
+    """Boundary pieces ``(entity, label_time, _ps)`` and day totals ``(entity, attribute,
+    _month, _day, state...)`` of the facts."""
+    fact_rows = f.select(
+        "entity",
+        "attribute",
+        "fact_time",
+        F.lit(None).cast("timestamp_ntz").alias("_lt"),
+        F.lit(None).cast("int").alias("_role"),
+        F.lit(None).cast("long").alias("_ord"),
+        F.lit(None).cast("long").alias("_mask"),
+        "value",
+        "seq",
+        "x",
+        F.lit(1).alias("_kind"),
+    )
+    rows = _with_day(fact_rows.unionByName(bounds), need)
+    part = ["entity", "attribute", "_day"]
+    asc = W.partitionBy(*part).orderBy("fact_time", "_kind", "seq")
+    flip = F.lit(0)
+    if "fl" in need:
+        prev = F.last("value", ignorenulls=True).over(asc.rowsBetween(W.unboundedPreceding, -1))
+        changed = (F.col("_kind") == 1) & F.col("value").isNotNull() & prev.isNotNull() & (F.col("value") != prev)
+        flip = F.when(changed, F.lit(1)).otherwise(F.lit(0))
+    rows = rows.withColumn("_flip", flip)
+    desc = W.partitionBy(*part).orderBy(F.col("fact_time").desc(), F.col("_kind").asc(), F.col("seq").desc())
+    whole_day = desc.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    up = _state_exprs(need, asc.rowsBetween(W.unboundedPreceding, W.currentRow))
+    down = _state_exprs(need, desc.rowsBetween(W.unboundedPreceding, W.currentRow))
+    swept = rows.select(
+        "*",
+        F.row_number().over(desc).alias("_pos"),
+        F.count(F.lit(1)).over(whole_day).alias("_rows"),
+        F.max("_kind").over(whole_day).alias("_any"),
+        *[c.alias("_a_" + name) for name, c in up.items()],
+        *[c.alias("_d_" + name) for name, c in down.items()],
+    )
+
+    def edge(role: int, prefix: str) -> DataFrame:
+        state = [F.col(prefix + name).alias(name) for name in up]
+        at = swept.where(F.col("_role") == role)
+        at = at.select("entity", F.col("_lt").alias("label_time"), "attribute", "_ord", "_mask", *state)
+        piece = _piece_struct(F.col("_ord"), F.col("_mask"), _state_fields(need, suffix=role == 1))
+        return at.select("entity", "label_time", F.array(piece).alias("_ps"))
+
+    if "fl" in need:
+        # Value changes need the facts in order: at the last row in descending
+        # order the descending running state covers the entire day.
+        last = swept.where((F.col("_pos") == F.col("_rows")) & (F.col("_any") == 1))
+        days = last.select("entity", "attribute", "_month", "_day", *[F.col("_d_" + name).alias(name) for name in up])
+    else:
+        # Everything else is totalled before the shuffle: one row per day leaves
+        # each task, not the facts themselves.
+        totals = [c.alias(name) for name, c in _state_exprs(need).items()]
+        facts_by_day = _with_day(fact_rows, need).withColumn("_flip", F.lit(0))
+        days = facts_by_day.groupBy("entity", "attribute", "_month", "_day").agg(*totals)
+    return edge(0, "_a_").unionByName(edge(1, "_d_")), days
+
+
+def _month_pieces(keys: DataFrame, months: DataFrame, widx: dict[Window, int]) -> DataFrame:
+    """Whole months inside the windows, and whole days of the months a window enters or leaves."""
+    label_time = F.col("label_time")
+    starts = [(window_start(label_time, w), 1 << i) for w, i in widx.items() if w.bounded]
+    endless = sum(1 << i for w, i in widx.items() if not w.bounded)
+    edges = F.array(
+        *[F.struct(month_index(s).alias("month"), day_index(s).alias("day"), F.lit(bit).cast("long").alias("bit")) for s, bit in starts]
+    )
+    here = month_index(label_time)
+    first = F.least(here, *[month_index(s) for s, _ in starts]) if starts else here
+    span = keys.select(
+        "entity",
+        "label_time",
+        "attribute",
+        here.alias("_here"),
+        day_index(label_time).alias("_today"),
+        *([edges.alias("_edges")] if starts else []),
+        F.explode(F.sequence(first, here)).alias("_month"),
+    )
+    zero = F.lit(0).cast("long")
+
+    def bits(chosen: Column) -> Column:
+        return F.aggregate(chosen, zero, lambda acc, e: acc + e["bit"])
+
+    # Windows that began in an earlier month, and those that begin in this one.
+    is_here = F.col("_month") == F.col("_here")
+    earlier = F.when(is_here, F.lit(endless).cast("long")).otherwise(zero)
+    columns = ["entity", "attribute", "_month", "label_time", "_today", is_here.alias("_is_here")]
+    if starts:
+        earlier = earlier + bits(F.filter("_edges", lambda e: e["month"] < F.col("_month")))
+        columns.append(F.filter("_edges", lambda e: e["month"] == F.col("_month")).alias("_begin"))
+    span = span.select(*columns, earlier.alias("_earlier"))
+
+    def day_mask(day: Column) -> Column:
+        mask = F.when(F.col("_is_here"), F.col("_earlier")).otherwise(zero)
+        if starts:
+            mask = mask + bits(F.filter("_begin", lambda e: e["day"] < day))
+        return F.when(day < F.col("_today"), mask).otherwise(zero)
+
+    def piece(total: Column, mask: Column) -> Column:
+        names = [fld.name for fld in months.schema["_total"].dataType.fields]
+        return _piece_struct(total["ord"], mask, [total[n].alias(n) for n in names if n != "ord"])
+
+    split = F.col("_is_here")
+    if starts:
+        split = split | (F.size("_begin") > 0)
+    # An empty list of the right type comes from filtering, not from a typed literal.
+    by_day = F.transform(F.filter("_days", lambda d: split), lambda d: piece(d, day_mask(d["ord"])))
+    whole = F.array(piece(F.col("_total"), F.when(F.col("_is_here"), zero).otherwise(F.col("_earlier"))))
+    joined = span.join(months, ["entity", "attribute", "_month"])
+    found = joined.select("entity", "label_time", F.concat(whole, by_day).alias("_ps"))
+    found = found.select("entity", "label_time", F.filter("_ps", lambda p: p["mask"] != 0).alias("_ps"))
+    return found.where(F.size("_ps") > 0)
+
+
+def _history_pieces(keys: DataFrame, months: DataFrame, mask: int, zero: Column, merge) -> DataFrame:
+    """All months before the label's, merged into one piece per label and attribute.
+
+    A series' month totals travel together: one entry for each month that holds a
+    fact, however many facts there are and however far back the first one lies.
+    """
+    series = months.groupBy("entity", "attribute").agg(
+        F.array_sort(F.collect_list(F.struct("_month", "_total"))).alias("_months")
+    )
+    here = keys.withColumn("_here", month_index("label_time"))
+    joined = here.join(series, ["entity", "attribute"])
+    before = F.filter("_months", lambda m: m["_month"] < F.col("_here"))
+    state = F.aggregate(before, zero, lambda acc, m: merge(acc, m["_total"]))
+    merged = joined.select("entity", "label_time", "attribute", state.alias("_s"))
+    names = [fld.name for fld in merged.schema["_s"].dataType.fields]
+    piece = _piece_struct(F.lit(_FIRST_PIECE), F.lit(mask), [F.col("_s")[n].alias(n) for n in names])
+    return merged.select("entity", "label_time", F.array(piece).alias("_ps"))
+
+
 def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
     need = _needed_fields(spec)
-    windows = spec.windows
-    widx = {w: i for i, w in enumerate(windows)}
+    widx = {w: i for i, w in enumerate(spec.windows)}
     live_attrs = [a for a in spec.attributes if any(ft.applies for ft in spec.features if ft.attribute == a)]
     if not live_attrs:
         out = keys
         for feat in spec.features:
             out = out.withColumn(feat.name, F.lit(None).cast("double"))
         return out
-    vtype = f.schema["value"].dataType
-    by_gran: dict[str, list[Window]] = {}
-    for w in windows:
-        by_gran.setdefault(w.granularity, []).append(w)
-
-    attrs_arr = F.array(*[F.lit(a) for a in live_attrs])
-    k = keys.select("entity", "label_time", F.explode(attrs_arr).alias("attribute"))
-
-    pieces = []
-    for gran, wins in by_gran.items():
-        full_mask = reduce(lambda a, b: a | b, [1 << widx[w] for w in wins])
-        # Boundary rows, from one explode: a prefix row at L and a suffix row
-        # at each bounded window start.
-        marks = [
-            F.struct(
-                F.col("label_time").alias("t"),
-                F.lit(0).alias("role"),
-                F.lit(_LAST_PIECE).cast("long").alias("ord"),
-                F.lit(full_mask).cast("long").alias("mask"),
-            )
-        ] + [
-            F.struct(
-                window_start(F.col("label_time"), w).alias("t"),
-                F.lit(1).alias("role"),
-                F.lit(_FIRST_PIECE).cast("long").alias("ord"),
-                F.lit(1 << widx[w]).cast("long").alias("mask"),
-            )
-            for w in wins
-            if w.bounded
-        ]
-        bounds = k.select("entity", "attribute", "label_time", F.explode(F.array(*marks)).alias("_m")).select(
-            "entity",
-            "attribute",
-            F.col("_m.t").alias("fact_time"),
-            F.col("label_time").alias("_lt"),
-            F.col("_m.role").alias("_role"),
-            F.col("_m.ord").alias("_ord"),
-            F.col("_m.mask").alias("_mask"),
-            F.lit(None).cast(vtype).alias("value"),
-            F.lit(None).cast("long").alias("seq"),
-            F.lit(None).cast("double").alias("x"),
-            F.lit(0).alias("_kind"),
-        )
-        facts_rows = f.select(
-            "entity",
-            "attribute",
-            "fact_time",
-            F.lit(None).cast("timestamp_ntz").alias("_lt"),
-            F.lit(None).cast("int").alias("_role"),
-            F.lit(None).cast("long").alias("_ord"),
-            F.lit(None).cast("long").alias("_mask"),
-            "value",
-            "seq",
-            "x",
-            F.lit(1).alias("_kind"),
-        )
+    k = keys.select("entity", "label_time", F.explode(F.array(*[F.lit(a) for a in live_attrs])).alias("attribute"))
 
-        def timed(rows: DataFrame, gran: str = gran) -> DataFrame:
-            rows = rows.withColumn("_b", bucket_of(F.col("fact_time"), gran))
-            if "gx" not in need:
-                return rows.withColumns({"_xt": F.lit(None).cast("double"), "_gr": F.lit(None).cast("double")})
-            start = bucket_start(F.col("fact_time"), gran)
-            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            return rows.withColumns(
-                {"_xt": days_between(start, F.col("fact_time")), "_gr": days_between(epoch, start)}
-            )
-
-        rows = timed(facts_rows.unionByName(bounds))
-        part = ["entity", "attribute", "_b"]
-        asc = W.partitionBy(*part).orderBy("fact_time", "_kind", "seq")
-        if "fl" in need:
-            prev = F.last("value", ignorenulls=True).over(asc.rowsBetween(W.unboundedPreceding, -1))
-            rows = rows.withColumn(
-                "_flip",
-                F.when(
-                    (F.col("_kind") == 1) & F.col("value").isNotNull() & prev.isNotNull() & (F.col("value") != prev),
-                    F.lit(1),
-                ).otherwise(F.lit(0)),
-            )
-        else:
-            rows = rows.withColumn("_flip", F.lit(0))
-        exprs = _state_exprs(need)
-        run_asc = asc.rowsBetween(W.unboundedPreceding, W.currentRow)
-        desc = W.partitionBy(*part).orderBy(F.col("fact_time").desc(), F.col("_kind").asc(), F.col("seq").desc())
-        run_desc = desc.rowsBetween(W.unboundedPreceding, W.currentRow)
-        fields = [k_ for k_ in _FIELD_ORDER if k_ in exprs]
-        ea, ed = _state_exprs(need, run_asc), _state_exprs(need, run_desc)
-        # One sweep per (entity, attribute, bucket) partition gives both boundary
-        # pieces, so the facts themselves are shuffled once.
-        swept = rows.select(
-            "*",
-            F.row_number().over(desc).alias("_pos"),
-            F.count(F.lit(1)).over(desc.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)).alias("_rows"),
-            *[ea[k_].alias("_a_" + k_) for k_ in fields],
-            *[ed[k_].alias("_d_" + k_) for k_ in fields],
-        )
-        # Prefix pieces: running state in ascending order at L.
-        pre = swept.where(F.col("_role") == 0).select(
-            "entity",
-            F.col("_lt").alias("label_time"),
-            "attribute",
-            "_ord",
-            "_mask",
-            *[F.col("_a_" + k_).alias(k_) for k_ in fields],
-        )
-        # Suffix pieces: running state in descending order at S.
-        suf = swept.where(F.col("_role") == 1).select(
-            "entity",
-            F.col("_lt").alias("label_time"),
-            "attribute",
-            "_ord",
-            "_mask",
-            *[F.col("_d_" + k_).alias(k_) for k_ in fields],
-        )
-        if "fl" in need:
-            # Value changes need the facts in order: at the last row in descending
-            # order the descending running state covers the entire bucket.
-            buckets = swept.where(F.col("_pos") == F.col("_rows")).select(
-                "entity", "attribute", "_b", *[F.col("_d_" + k_).alias(k_) for k_ in fields]
-            )
-        else:
-            # Everything else is totalled before the shuffle: one row per bucket
-            # leaves each task, not the facts themselves.
-            buckets = (
-                timed(facts_rows).withColumn("_flip", F.lit(0)).groupBy(*part).agg(*[exprs[k_].alias(k_) for k_ in fields])
-            )
-        lb = bucket_of(F.col("label_time"), gran)
-        bounded = [w for w in wins if w.bounded]
-        sb = {w: bucket_of(window_start(F.col("label_time"), w), gran) for w in bounded}
-        bits = [
-            F.when(F.col("_b") > F.col(f"_sb{widx[w]}"), F.lit(1 << widx[w])).otherwise(F.lit(0)) for w in bounded
-        ] + [F.lit(1 << widx[w]) for w in wins if not w.bounded]
-        mask = reduce(lambda a, b: a + b, bits)
-        starts = [sb[w].alias(f"_sb{widx[w]}") for w in bounded]
-        if len(bounded) == len(wins):
-            lo = (reduce(F.least, list(sb.values())) if len(sb) > 1 else list(sb.values())[0]) + 1
-        else:
-            # Whole history: from the earliest bucket holding any fact (one scalar
-            # subquery), so the join stays an equi-join on (entity, attribute, bucket)
-            # and a busy entity's labels spread over its buckets.
-            lo = f.select(F.min(bucket_of(F.col("fact_time"), gran))).scalar()
-        hi = lb - 1
-        span = k.select(
-            "entity",
-            "label_time",
-            "attribute",
-            *starts,
-            F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))).alias("_b"),
-        )
-        span = span.select("entity", "label_time", "attribute", "_b", mask.cast("long").alias("_mask"))
-        whole = span.join(buckets, ["entity", "attribute", "_b"]).select(
-            "entity",
-            "label_time",
-            "attribute",
-            F.col("_b").cast("long").alias("_ord"),
-            "_mask",
-            *fields,
-        )
-        pieces.append(pre.select("entity", "label_time", _piece_struct(need, False).alias("p")))
-        pieces.append(suf.select("entity", "label_time", _piece_struct(need, True).alias("p")))
-        pieces.append(whole.select("entity", "label_time", _piece_struct(need, False).alias("p")))
+    edges, days = _day_sweep(f, _boundary_rows(k, widx, f.schema["value"].dataType), need)
+    # At most 31 day totals make up a month.
+    day_state = F.struct(F.col("_day").cast("long").alias("ord"), *_state_fields(need))
+    months = days.groupBy("entity", "attribute", "_month").agg(F.array_sort(F.collect_list(day_state)).alias("_days"))
+    zero = _zero_state(need, months.schema["_days"].dataType.elementType)
+    merge = _merge(need)
+    total = F.aggregate("_days", zero, merge)
+    months = months.withColumn("_sum", total)
+    names = [fld.name for fld in months.schema["_sum"].dataType.fields]
+    months = months.select(
+        "entity",
+        "attribute",
+        "_month",
+        "_days",
+        F.struct(F.col("_days")[0]["ord"].alias("ord"), *[F.col("_sum")[n].alias(n) for n in names]).alias("_total"),
+    )
+    pieces = [edges, _month_pieces(k, months, widx)]
+    endless = sum(1 << i for w, i in widx.items() if not w.bounded)
+    if endless:
+        pieces.append(_history_pieces(k, months, endless, zero, merge))
 
     allp = reduce(DataFrame.unionByName, pieces)
-    grouped = allp.groupBy("entity", "label_time").agg(F.collect_list("p").alias("_ps"))
-    piece_type = grouped.schema["_ps"].dataType.elementType
-    zero = _zero_state(need, piece_type)
-    merge = _merge(need)
-    ordered = "fl" in need
-    ps = F.array_sort(F.col("_ps")) if ordered else F.col("_ps")
+    grouped = allp.groupBy("entity", "label_time").agg(F.flatten(F.collect_list("_ps")).alias("_ps"))
+    ps = F.array_sort(F.col("_ps")) if "fl" in need else F.col("_ps")
     grouped = grouped.select("entity", "label_time", ps.alias("_ps"))
-    states = {}
-    for feat in spec.features:
-        if not feat.applies:
-            continue
-        key = (feat.attribute, feat.window)
-        if key in states:
-            continue
-        bit = 1 << widx[feat.window]
-        att = feat.attribute
-        sel = F.filter(F.col("_ps"), _member(att, bit))
-        states[key] = F.aggregate(sel, zero, merge)
-    skeys = list(states)
-    st = grouped.select("entity", "label_time", *[states[s].alias(f"_st{i}") for i, s in enumerate(skeys)])
+    # One merge expression serves every (attribute, window), so the plan stays small.
+    wanted = list(dict.fromkeys((ft.attribute, ft.window) for ft in spec.features if ft.applies))
+    slots = F.array(
+        *[F.struct(F.lit(a).alias("attribute"), F.lit(1 << widx[w]).cast("long").alias("bit")) for a, w in wanted]
+    )
+
+    def merged(slot: Column) -> Column:
+        def belongs(p: Column) -> Column:
+            return (p["attribute"] == slot["attribute"]) & (p["mask"].bitwiseAND(slot["bit"]) != 0)
+
+        return F.aggregate(F.filter("_ps", belongs), zero, merge)
+
+    st = grouped.select("entity", "label_time", F.transform(slots, merged).alias("_states"))
+    position = {key: i for i, key in enumerate(wanted)}
     out_cols = [F.col("entity"), F.col("label_time")]
     for feat in spec.features:
         if not feat.applies:
             out_cols.append(F.lit(None).cast("double").alias(feat.name))
             continue
-        i = skeys.index((feat.attribute, feat.window))
-        out_cols.append(finish(feat.aggregate, F.col(f"_st{i}")).alias(feat.name))
+        state = F.col("_states")[position[feat.attribute, feat.window]]
+        out_cols.append(finish(feat.aggregate, state).alias(feat.name))
     feats = st.select(*out_cols)
     # Labels with no piece at all (entity without facts near L) still need their
     # key so that empty-window defaults apply; the left join in attach() does that.

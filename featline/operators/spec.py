@@ -58,18 +58,6 @@ class Window:
             return "all"
         return f"{self.n}" if self.unit == "month" else f"{self.n}d"
 
-    @property
-    def granularity(self) -> str:
-        """Bucket size whose boundaries always separate the window's two ends.
-
-        ``L - n months`` always lies in an earlier calendar month than ``L``; so
-        does ``L - n days`` once ``n`` is at least 31.  Shorter day windows use
-        day buckets.
-        """
-        if self.unit in ("month", "all") or self.n >= 31:
-            return "month"
-        return "day"
-
 
 @dataclass(frozen=True)
 class Feature:

@@ -62,6 +62,16 @@ def test_seventy_windows(spark, strategy):
     assert out[2]["a_count_70"] == 0
 
 
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_whole_history_reaches_one_very_old_fact(spark, strategy):
+    rows = [("e", "a", v, t, i) for i, (v, t) in enumerate([("5", "1900-01-31 10:00:00"), ("7", "2020-03-02 00:00:00"), ("9", "2020-05-09 00:00:00"), ("9", "2020-05-10 08:00:00")])]
+    labels = labels_df(spark, [(1, "e", "2020-05-10 09:00:00"), (2, "e", "1900-02-01 00:00:00"), (3, "e", "1900-01-31 10:00:00")])
+    spec = FeatureSpec([Feature(n, "a", n, Window(0, "all"), CONTINUOUS) for n in ("count", "sum", "first", "num_flips")])
+    out = by_id(point_in_time_features(labels, facts_df(spark, rows), spec, strategy=strategy))
+    got = {i: tuple(out[i][n] for n in ("count", "sum", "first", "num_flips")) for i in out}
+    assert got == {1: (4, 30.0, "5", 2), 2: (1, 5.0, "5", 0), 3: (0, None, None, 0)}
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_window_ends_are_exclusive(spark, strategy):
     facts = facts_df(spark, [("e", "a", "1", "2020-04-01 00:00:00", 1), ("e", "a", "1", "2020-04-01 00:00:01", 2), ("e", "a", "1", "2020-05-01 00:00:00", 3)])

@@ -32,14 +32,17 @@ def test_fact_scan_prunes_columns_and_pushes_filters(spark, odd):
         assert "ingested_at" not in line.split("ReadSchema")[1]
 
 
-def test_sweep_shuffles_the_facts_once_and_only_totals_besides(spark, odd):
+def test_sweep_shuffles_the_facts_once_and_by_day(spark, odd):
     spec = FeatureSpec.cross({"balance": "int", "status": "int"}, ["sum", "stddev", "last"], [1, 6])
     df = point_in_time_features(label_spine(spark, odd), fact_log(spark, odd), spec)
     df.collect()
     final = _plan(df).split("Initial Plan")[0].split("Subqueries")[0]
-    # Rows shuffled for the sweep carry their value; bucket totals are aggregated before it.
-    raw = [l for l in final.split("\n") if " Exchange hashpartitioning(entity" in l and "_b#" in l]
-    assert final.count("facts.parquet") <= 2 and len(raw) <= 4, final
+    shuffles = [l for l in final.split("\n") if " Exchange hashpartitioning(entity" in l and "_day#" in l]
+    # Single facts and label bounds travel by day; totals are aggregated before they travel.
+    raw = [l for l in shuffles if "ReusedExchange" not in l and "_month#" not in l.split("_day#")[0]]
+    assert len(raw) == 1 and "ReusedExchange" in final, final
+    scans = [l for l in final.split("\n") if "FileScan parquet" in l and "attribute#" in l.split("]")[0]]
+    assert len(scans) == 2, final
 
 
 def test_order_by_label_sorts_once_at_the_end(spark, odd):
