@@ -177,10 +177,12 @@ def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = per_id.select(
         "fact_id", F.explode("problems").alias("problem"), "entity", "attribute", "value", "copies"
     )
-    clean = facts.join(per_id.where(F.size("problems") == 0).select("fact_id"), "fact_id", "left_semi")
     qpath = write_table(quarantine, job_output_path(spark, "fact_quarantine", data_dir))
+    written = read_back(spark, qpath, quarantine)
+    # The written report tells which facts are clean; the checks run once.
+    clean = facts.where(F.col("fact_id").isNotNull()).join(written.select("fact_id"), "fact_id", "left_anti")
     write_table(clean, job_output_path(spark, "clean_facts", data_dir))
-    return read_back(spark, qpath, quarantine)
+    return written
 
 
 def validate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +216,13 @@ def partition_facts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact log written as a folder partitioned by ``fact_month`` (first day of the month).
 
     Feature jobs reading the folder with a time filter skip whole months.  Rows
-    without a time land in the null partition.  Rows are sorted by month within
-    each task so that a task keeps one file open at a time.
+    without a time land in the null partition.  Rows are gathered by month first, large
+    months over several tasks, so the folder holds few files.
     """
     facts = _facts(spark, data_dir)
     out = facts.withColumn("fact_month", F.to_date(month_start("fact_time")))
-    path = write_table(out.sortWithinPartitions("fact_month"), job_output_path(spark, "facts_by_month", data_dir), ["fact_month"])
+    gathered = out.hint("rebalance", "fact_month").sortWithinPartitions("fact_month")
+    path = write_table(gathered, job_output_path(spark, "facts_by_month", data_dir), ["fact_month"])
     return read_back(spark, path, out)
 
 
