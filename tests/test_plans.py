@@ -36,7 +36,8 @@ def test_sweep_shuffles_the_facts_once_and_by_day(spark, odd):
     spec = FeatureSpec.cross({"balance": "int", "status": "int"}, ["sum", "stddev", "last"], [1, 6])
     df = point_in_time_features(label_spine(spark, odd), fact_log(spark, odd), spec)
     df.collect()
-    final = _plan(df).split("Initial Plan")[0].split("Subqueries")[0]
+    # The outermost plan as it ran; subqueries print their own, further indented.
+    final = _plan(df).split("\n+- == Initial Plan ==")[0]
     shuffles = [l for l in final.split("\n") if " Exchange hashpartitioning(entity" in l and "_day#" in l]
     # Single facts and label bounds travel by day; totals are aggregated before they travel.
     raw = [l for l in shuffles if "ReusedExchange" not in l and "_month#" not in l.split("_day#")[0]]
