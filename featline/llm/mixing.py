@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from featline.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKETS = 1 << 14
+# Buckets for each unit of a key's logarithm.  However low the quality weights are, no
+# bucket is expected to hold more than 1 / (e * BUCKETS) of a source.
+BUCKETS = 1 << 10
 
 
 def letter_share(text: Column) -> Column:
@@ -53,8 +55,8 @@ def mix_sources(
             F.xxhash64(text).alias("text_hash"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            # The exponential key -ln(uniform) / quality, mapped to the range from 0 to 1 in the same order.
-            (1 - F.pow(uniform, 1 / quality)).alias("key"),
+            # The logarithm of the exponential key -ln(uniform) / quality has the same order and spreads evenly.
+            F.log(-F.log(uniform) / quality).alias("key"),
         ).withColumn("bucket", F.floor(F.col("key") * BUCKETS).cast("int")),
         "mixture",
     )
