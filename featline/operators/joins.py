@@ -23,10 +23,10 @@ def _start(label_time, w: Window):
 
 
 def window_pairs(keys: DataFrame, facts: DataFrame, w: Window | list[Window]) -> DataFrame:
-    """Inner join of label keys ``(entity, label_time)`` with facts in ``(L - w, L)``.
+    """Inner join of labels ``(entity, label_time, ...)`` with facts in ``(L - w, L)``.
 
     With several windows the widest start is used.  ``facts`` must have
-    ``entity`` and ``fact_time``; all its columns are kept.
+    ``entity`` and ``fact_time``; all columns of both sides are kept.
     """
     wins = w if isinstance(w, list) else [w]
     if not all(x.bounded for x in wins):
@@ -34,8 +34,7 @@ def window_pairs(keys: DataFrame, facts: DataFrame, w: Window | list[Window]) ->
     starts = [_start(F.col("label_time"), x) for x in wins]
     start = starts[0] if len(starts) == 1 else F.least(*starts)
     k = keys.select(
-        "entity",
-        "label_time",
+        "*",
         start.alias("_start"),
         F.explode(F.sequence(month_index(start), month_index(F.col("label_time")))).alias("_m"),
     )
