@@ -1,14 +1,15 @@
 """Removal of passages that earlier documents, or earlier parts of a document, hold already.
 
 A passage is a run of whole lines with at least ``min_words`` words.  For every line,
-the window of lines from it on that just reaches this length is looked at:
+the shortest passage that starts with it and the shortest one of several lines that ends
+with it are looked at.  These windows cover every passage, from its first line to its last:
 
 1. The smallest line hash of each window is a fingerprint (winnowing).  Equal passages
    contain an equal window and so share its fingerprint.
 2. Fingerprints found in one place only are dropped; windows of the others are joined
    to the first place where the same fingerprint has the same lines around it.
 3. All windows after the first are repeats, and repeats that overlap or touch grow
-   together, in both directions, to the longest repeated run.
+   together.  So all lines go that lie in any repeated passage, and no others.
 
 No two places are compared with each other, so a passage in a third of all documents
 costs a row for each, and not for each pair.
@@ -16,7 +17,7 @@ costs a row for each, and not for each pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from featline.llm.storage import stored
@@ -82,7 +83,11 @@ def repeated_runs(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_
 
 
 def line_windows(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The shortest window of at least ``min_words`` words from every line on, with its fingerprint."""
+    """The shortest windows of at least ``min_words`` words from and up to every line, with their fingerprints.
+
+    Those up to a line have two lines or more, so that two long lines which repeat together
+    share a window, and the blank lines between them go too.
+    """
     line = F.trim(F.col("line"), F.lit(" \t\r\f\u000b"))
     lines = (
         docs.select(*_document(id_col, text_col), F.posexplode(F.split(F.col(text_col), "\n", -1)).alias("first", "line"))
@@ -96,30 +101,40 @@ def line_windows(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_c
         .where("words > 0")
     )
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first")
-    start = F.sum("words").over(in_order) - F.col("words")
-    window = Window.partitionBy(*DOCUMENT).orderBy("start").rangeBetween(0, min_words - 1)
+    # In half words, a line of min_words or more counts just too little to be a window alone.
+    halves = F.least(2 * F.col("words"), F.lit(2 * min_words - 1))
+    onward = Window.partitionBy(*DOCUMENT).orderBy("start").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy(*DOCUMENT).orderBy("end").rangeBetween(1 - 2 * min_words, 0)
+    # A window up to a line that is also the shortest from its first line on is looked at once.
+    other = (F.sum("halves").over(back) >= 2 * min_words) & (F.sum("words").over(back) - F.col("words") >= min_words)
     return (
         lines.dropDuplicates([*DOCUMENT, "first"])
-        .withColumn("start", start)
-        .select(
-            *DOCUMENT,
-            "first",
-            F.max("first").over(window).alias("last"),
-            F.sum("words").over(window).alias("words"),
-            F.min(F.struct("hash", "first")).over(window).alias("least"),
-            F.xxhash64(F.collect_list("hash").over(window)).alias("content"),
-            F.hash(F.collect_list("crc").over(window)).alias("check"),
-        )
-        .where(F.col("words") >= min_words)
+        .withColumn("halves", halves)
+        .withColumn("start", F.sum("words").over(in_order) - F.col("words"))
+        .withColumn("end", F.sum("halves").over(in_order))
         .select(
             *DOCUMENT,
-            "first",
-            "last",
-            F.col("least.hash").alias("fingerprint"),
-            F.col("least.first").alias("fingerprint_line"),
-            "content",
-            "check",
+            F.array(
+                F.when(F.sum("words").over(onward) >= min_words, _window(onward)),
+                F.when(other, _window(back)),
+            ).alias("windows"),
         )
+        .select(*DOCUMENT, F.explode("windows").alias("window"))
+        .where("window is not null")
+        .select(*DOCUMENT, "window.*")
+    )
+
+
+def _window(lines: WindowSpec) -> Column:
+    """Place, fingerprint and content of a window of lines."""
+    least = F.min(F.struct("hash", "first")).over(lines)
+    return F.struct(
+        F.min("first").over(lines).alias("first"),
+        F.max("first").over(lines).alias("last"),
+        least["hash"].alias("fingerprint"),
+        least["first"].alias("fingerprint_line"),
+        F.xxhash64(F.collect_list("hash").over(lines)).alias("content"),
+        F.hash(F.collect_list("crc").over(lines)).alias("check"),
     )
 
 

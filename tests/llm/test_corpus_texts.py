@@ -17,7 +17,7 @@ from featline.llm.url_filter import Rule, filter_urls
 
 
 def plain_dedup(rows, min_words):
-    """Mark every window that appeared before; rows are (id, text), ids known and distinct."""
+    """Mark every run of lines that appeared before, whatever its length; rows are (id, text), ids known and distinct."""
     first, out = {}, {}
     for i, text in sorted(rows):
         lines = text.split("\n")
@@ -32,7 +32,6 @@ def plain_dedup(rows, min_words):
                     where = first.setdefault(key, (i, full[a][0], full[b][0]))
                     if where[0] != i or full[a][0] > where[2]:
                         gone |= set(range(full[a][0], full[b][0] + 1))
-                    break
         # Blank lines between two removed runs go only if a run spans them.
         out[i] = ("\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone))
     return out
@@ -48,6 +47,15 @@ def test_repeated_passages_go_and_all_else_stays(spark):
     assert {r.doc_id: (r.text, r.removed_lines) for r in found.collect()} == plain_dedup(rows, 7)
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    long, other, short = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("x", 60), ("y", 55), ("z", 10)))
+    texts = [f"{long}\n{short}\n{other}\n\n{long}", f"a\n{long}\n{short}\nb", f"{short}\n{other}\n\n\n{long}\nc", f"{long}\n\n{other}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in dedup_lines(docs).collect()}
+    assert found == plain_dedup(list(enumerate(texts)), 50)
+    assert found[1] == ("a\nb", 2) and found[2] == ("c", 5) and found[3] == ("", 2)
+
+
 def test_line_dedup_of_odd_rows(spark):
     passage = "\n".join(f"line {i} has five words" for i in range(12))
     # Made-up rows: a null id and null texts, a repeated row, one long passage inside another text.
