@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Buckets for each unit of a key's logarithm.  However low the quality weights are, no
 # bucket is expected to hold more than 1 / (e * BUCKETS) of a source.
 BUCKETS = 1 << 10
+# Tasks among which documents of one source and size are first looked through.
+PARTS = 64
 
 
 def letter_share(text: Column) -> Column:
@@ -38,8 +41,10 @@ def mix_sources(
     times its own words, and what that frees goes to the others by weight.  A source
     is first taken whole as often as its target holds it.  For the rest, documents
     are drawn with exponential keys, so those of higher ``quality`` tend to come
-    first (Efraimidis and Spirakis), until the target is met as nearly as whole
-    documents allow.
+    first (Efraimidis and Spirakis).  Those too long for what is left of the target
+    are passed over for later ones that fit.  At the end the shortest document left
+    out is drawn too if that brings the source nearer to its target, which is so
+    missed by half of that document at most.
 
     Returns ``id``, ``text_hash``, ``source``, ``size``, ``source_size``, ``target``,
     ``taken`` and ``copies`` for every row.  Equal ids and texts give equal keys, so
@@ -57,6 +62,7 @@ def mix_sources(
             F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             # The logarithm of the exponential key -ln(uniform) / quality has the same order and spreads evenly.
             F.log(-F.log(uniform) / quality).alias("key"),
+            F.monotonically_increasing_id().alias("row"),
         ).withColumn("bucket", F.floor(F.col("key") * BUCKETS).cast("int")),
         "mixture",
     )
@@ -69,16 +75,50 @@ def mix_sources(
     edge = shared.where(F.col("bucket") == F.col("cut")).withColumn(
         "start", F.col("cut_start") + F.coalesce(F.sum("size").over(before), F.lit(0))
     )
-    edge = edge.withColumn("again", F.col("rest") - F.col("start") > F.col("size") / 2).drop("start")
+    fits = (F.col("start") < F.col("rest")) & (F.col("start") + F.col("size") <= F.col("rest"))
+    edge = edge.withColumn("again", fits).drop("start")
     others = shared.where(~F.col("bucket").eqNullSafe(F.col("cut"))).withColumn(
         "again", F.coalesce(F.col("bucket") < F.col("cut"), F.lit(False))
     )
-    copies = F.col("epochs") + F.col("again").cast("long")
-    return others.unionByName(edge).select(
+    room = F.first(F.col("rest") - F.col("cut_start")) - F.sum(F.when(F.col("again"), F.col("size")).otherwise(0))
+    rooms = edge.groupBy("source").agg(room.alias("room")).withColumnRenamed("source", "room_source")
+    in_order = others.unionByName(edge)
+    later = _later_draws(in_order.where("not again and size > 0"), rooms).withColumnRenamed("row", "later_row")
+    drawn = in_order.join(later, F.col("row") == F.col("later_row"), "left")
+    copies = F.col("epochs") + (F.col("again") | F.col("later_row").isNotNull()).cast("long")
+    return drawn.select(
         "id", "text_hash", "source", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")
     )
 
 
+def _later_draws(left: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The ``row`` of documents that fill the ``room`` between a source's target and its draws so far.
+
+    Once a document is too long for the room, so are all later ones of its size.  Of each
+    size, then, only the first few that the room could hold matter, and one more.  Their
+    number depends on the room, which is less than one document, and not on the source.
+    """
+    few = left.join(rooms, F.col("source").eqNullSafe(F.col("room_source"))).where("size < 2 * room")
+    for part in (F.pmod("row", F.lit(PARTS)), F.lit(0)):
+        nth = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("key", "id", "text_hash"))
+        few = few.withColumn("part", part).withColumn("nth", nth).where("nth <= floor(room / size) + 1")
+
+    def fill(docs: pd.DataFrame) -> pd.DataFrame:
+        docs = docs.sort_values(["key", "text_hash"])
+        room, drawn, shortest = docs["room"].iloc[0], [], None
+        for row, size in zip(docs["row"], docs["size"]):
+            if size <= room:
+                room -= size
+                drawn.append(row)
+            elif shortest is None or size < shortest[0]:
+                shortest = size, row
+        if shortest and shortest[0] < 2 * room:
+            drawn.append(shortest[1])
+        return pd.DataFrame({"row": drawn}, dtype="int64")
+
+    return few.select("source", "key", "text_hash", "size", "room", "row").groupBy("source").applyInPandas(fill, "row long")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """``(source, source_size, target)`` of every source, given sizes of parts of sources.
 
