@@ -37,12 +37,18 @@ def unlike_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources share the corpus by weight."""
-    mixed = mixing.mix_sources(docs).where("copies > 0").select("id", "text_hash", F.col("source").alias("from"), "copies")
-    mixed = mixed.groupBy("id", "text_hash", "from").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    rows = docs.withColumn("_hash", F.xxhash64("text"))
+    """Repeat or leave out documents so that the sources share the corpus by weight.
+
+    Rows that repeat id, text and source divide their copies evenly among them.
+    """
+    mixed = mixing.mix_sources(docs).select("id", "text_hash", F.col("source").alias("from"), "copies")
+    mixed = mixed.groupBy("id", "text_hash", "from").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
+    nth = F.row_number().over(Window.partitionBy("doc_id", "_hash", "source").orderBy("doc_id"))
+    rows = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_nth", nth)
     same = rows.doc_id.eqNullSafe(mixed.id) & (rows._hash == mixed.text_hash) & rows.source.eqNullSafe(mixed["from"])
-    return rows.join(mixed, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    # The nth of the rows takes every copy whose number leaves n when divided by the rows.
+    own = F.explode(F.sequence(F.col("_nth").cast("long"), F.col("copies"), F.col("rows")))
+    return rows.join(mixed, same).where("_nth <= copies").withColumn("_copy", own).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

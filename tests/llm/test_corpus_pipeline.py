@@ -1,7 +1,10 @@
 """The corpus pipeline on made-up documents, with odd rows among them."""
 
+from collections import Counter
+
 import corpus_pipeline
 
+from featline.llm.mixing import mix_sources
 from featline.llm.storage import stored
 
 
@@ -28,3 +31,16 @@ def test_empty_corpus(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, ""), name)
     assert docs.count() == 0
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, "a b c", "en", "s0", n) for n in range(4)] + [(i, "d e", "en", f"s{i % 3}", 0) for i in range(2, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = Counter(map(tuple, corpus_pipeline.mixed_sources(spark, docs, "").collect()))
+    want = Counter()
+    for r in mix_sources(docs).collect():
+        want[r.id] += r.copies
+    got = Counter()
+    for row, n in found.items():
+        got[row[0]] += n
+    assert got == +want and max(found.values()) <= 3
