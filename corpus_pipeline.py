@@ -16,8 +16,14 @@ from featline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and those without a letter."""
-    found = language_id.identify(docs, language_id.train(docs.where(~held_out())), into="_language")
+    """Drop documents without a language: null texts and those without a letter.
+
+    This holds too if no document has a label from which a language could be learned.
+    """
+    model = language_id.train(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model, into="_language")
     return found.where(F.col("_language.lang") != language_id.UNDETERMINED).select(docs.columns)
 
 

@@ -44,3 +44,10 @@ def test_repeated_rows_share_their_copies(spark):
     for row, n in found.items():
         got[row[0]] += n
     assert got == +want and max(found.values()) <= 3
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "some words", None), (2, "1 é", None), (3, "12 !?", None), (4, "", None), (5, None, "en"), (None, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
