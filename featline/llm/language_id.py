@@ -136,8 +136,6 @@ def choose_languages(log_p: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         shares, likelihood = _shares(p, allowed, starts, lengths)
         cost = (allowed.sum(axis=1) - 1) * np.log(lengths) - 2 * likelihood
         better = cost < best_cost
-        if k > 1 and not better.any():
-            break
         best[better], best_cost = shares[better], np.minimum(cost, best_cost)
     return best
 

@@ -150,6 +150,16 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert found.where("share < 0 or share > 1 or not array_contains(languages, lang)").count() == 0
 
 
+def test_languages_do_not_depend_on_other_documents():
+    rng = np.random.default_rng(38)
+    # Made-up likelihoods: in the first text a second and third language gain nothing, but all five do.
+    first = -rng.integers(0, 12, (int(rng.integers(6, 40)), 5)).astype(np.float32)
+    mixed = np.where(np.arange(50)[:, None] % 5 == np.arange(5), 0, -30).astype(np.float32)
+    alone = language_id.choose_languages(first, np.array([len(first)]))
+    both = language_id.choose_languages(np.concatenate([first, mixed]), np.array([len(first), 50]))
+    assert np.allclose(alone[0], both[0]) and (alone > 0).all()
+
+
 def test_mixtures_and_texts_without_language(spark):
     words = {"aa": "lorem ipsum dolor sit amet", "bb": "xyzzy quux wyvern jukebox"}
     # Made-up texts in two invented languages.
