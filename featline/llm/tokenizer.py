@@ -54,7 +54,8 @@ class JsonEncoder:
 
     The ``tokenizers`` library defines the ids.  For plain byte-level BPE files
     ``tiktoken`` gives the same ones about five times as fast; it takes the texts
-    without special tokens' strings or uncommon characters.
+    without special tokens' strings or uncommon characters.  It gives up on very long
+    runs of white space, which then go to ``tokenizers`` as well.
     """
 
     def __init__(self, data: bytes):
@@ -69,7 +70,10 @@ class JsonEncoder:
     def ids(self, text: str | None) -> np.ndarray:
         text = text or ""
         if self._fast and not UNCOMMON.search(text) and not any(t in text for t in self._special):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
+            try:
+                return self._fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # its pattern matcher ran out of stack
+                pass
         return np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

@@ -35,6 +35,11 @@ def test_encoder_gives_the_librarys_ids(name):
     assert [encoder.ids(t).tolist() for t in texts] == reference_ids(texts, name)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_001 + "b", "\n" * 3_000_000], ids=["spaces", "line feeds"])
+def test_very_long_white_space_gives_the_librarys_ids(text):
+    assert file("byte_bpe_50k.json").encoder().ids(text).tolist() == reference_ids([text])[0]
+
+
 def test_counts_come_from_the_cache(spark, tmp_path):
     rows = [(i, t) for i, t in enumerate(TEXTS)] + [(1, TEXTS[1]), (None, TEXTS[1]), (50, None)]
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, n_tokens int")
