@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featline.llm import embedding_dups, language_id, line_dedup, mixing, packing, sharding, simhash, text_fingerprints
+from featline.llm.token_alignment import align_tokens
 from featline.llm.token_counts import token_counts
 from featline.llm.tokenizer import TokenizerFile
 from featline.llm.url_filter import Rule, filter_urls
@@ -16,6 +17,7 @@ from featline.session import shared_dir
 from featline.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 CONTEXT = 1024
 TOKEN_LIMIT = 512
@@ -32,9 +34,9 @@ UNWANTED_WORDS = ["ads", "adult", "bets", "casino", "pills", "poker", "porn", "s
 WORD_RULES = [Rule(word, f"^{word}^", "block") for word in UNWANTED_WORDS]
 
 
-def tokenizer_file() -> TokenizerFile:
-    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+def tokenizer_file(name: str = TOKENIZER) -> TokenizerFile:
+    """A tokenizer, the byte-level one by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return TokenizerFile.read(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +130,9 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual their links are."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokens(docs, tokenizer_file(), tokenizer_file(PIECE_TOKENIZER)).withColumnRenamed("id", "doc_id")

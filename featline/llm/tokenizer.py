@@ -77,22 +77,35 @@ class JsonEncoder:
         return np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Visible characters stand for their own byte, the characters from 256 on for the other bytes in order.
+    """
+    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def is_byte_level(spec: dict) -> bool:
+    """Whether a file describes plain byte-level BPE, which cuts texts by ``BYTE_LEVEL_PATTERN``."""
+    split = spec.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    return bool(plain) and not spec.get("normalizer") and spec["model"].get("type", "BPE") == "BPE"
+
+
 def _byte_level(spec: dict):
     """The same tokenizer for ``tiktoken``, or None if the file is of another kind."""
     import tiktoken
 
-    split, model = spec.get("pre_tokenizer") or {}, spec["model"]
-    plain = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
-    if not plain or spec.get("normalizer") or model.get("type", "BPE") != "BPE":
+    if not is_byte_level(spec):
         return None
+    model = spec["model"]
     special = {t["content"] for t in spec.get("added_tokens") or ()}
     vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
     merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged) or sorted(vocabulary.values()) != list(range(len(vocabulary))):
         return None  # ids don't follow the order of merging
-    # Visible characters stand for their own byte, the characters from 256 on for the other bytes in order.
-    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    hidden = [b for b in range(256) if b not in visible]
-    octet = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    octet = byte_of_character()
     ranks = {bytes(octet[c] for c in token): i for token, i in vocabulary.items()}
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
