@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featline.llm import embedding_dups, language_id, line_dedup, mixing, packing, sharding, simhash, text_fingerprints
+from featline.llm import (
+    embedding_dups,
+    language_id,
+    line_dedup,
+    manifest,
+    mixing,
+    packing,
+    sharding,
+    simhash,
+    text_fingerprints,
+    toxicity,
+)
 from featline.llm.token_alignment import align_tokens
 from featline.llm.token_counts import token_counts
 from featline.llm.tokenizer import TokenizerFile
@@ -136,3 +147,38 @@ def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, and how usual their links are."""
     docs = read_table(spark, data_dir, "documents")
     return align_tokens(docs, tokenizer_file(), tokenizer_file(PIECE_TOKENIZER)).withColumnRenamed("id", "doc_id")
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labelled ids."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity.score").alias("score"),
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        F.col("toxicity.terms").alias("terms"),
+    )
+
+
+def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against texts of which half lost their line breaks."""
+    text, values = F.col("text"), ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = F.when(tampered, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", manifest.row_digest(*values, text).alias("leaf"), manifest.row_digest(*values, found).alias("found")
+    )
+    proved = manifest.prove(leaves, "source", "doc_id", "leaf")
+    proved = proved.withColumn("folded_root", manifest.folded(F.col("found"), F.col("proof")))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
