@@ -59,6 +59,11 @@ def epoch_days(ts: Column | str) -> Column:
     return _tsdiff(F.expr(EPOCH), ts) / F.lit(MICROS_PER_DAY)
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Whole microseconds since 1970-01-01 00:00:00 wall-clock time."""
+    return _tsdiff(F.expr(EPOCH), ts)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in fractional days of 86,400 seconds."""
     return _tsdiff(start, end) / F.lit(MICROS_PER_DAY)

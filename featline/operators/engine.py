@@ -99,8 +99,8 @@ def in_window(fact_time: Column, label_time: Column, w: Window) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def prepare_facts(facts: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Facts of the requested attributes with a usable entity and time.
+def prepare_facts(facts: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
+    """Facts of the requested attributes with a usable entity and time, and the columns to ``keep``.
 
     Expects ``entity, attribute, value, fact_time, seq``.  Adds ``x``, the value
     as a number (null for categorical attributes and non-numeric text), after
@@ -122,7 +122,7 @@ def prepare_facts(facts: DataFrame, spec: FeatureSpec) -> DataFrame:
     continuous = [a for a in attrs if spec.kind_of(a) != CATEGORICAL]
     x = F.col("value").cast("double") if numeric_input else numeric_value("value")
     x = F.when(F.col("attribute").isin(continuous), x) if continuous else F.lit(None).cast("double")
-    return f.select("entity", "attribute", "value", "fact_time", F.col("seq").cast("long").alias("seq"), x.alias("x"))
+    return f.select("entity", "attribute", "value", "fact_time", F.col("seq").cast("long").alias("seq"), x.alias("x"), *keep)
 
 
 def label_keys(labels: DataFrame) -> DataFrame:
@@ -209,6 +209,7 @@ def point_in_time_features(
     *,
     strategy: str = "sweep",
     order_by_label: bool = False,
+    arrival: str | None = None,
 ) -> DataFrame:
     """One row per usable label, its columns kept, plus one column per feature.
 
@@ -216,7 +217,9 @@ def point_in_time_features(
     attribute, value, fact_time, seq`` (``seq`` breaks ties between equal times).
     Labels with a null entity or time are dropped; facts with a null entity or
     time never match.  ``order_by_label`` adds one final global sort by label
-    time, then entity (a range-partitioned sort, done once, last).
+    time, then entity (a range-partitioned sort, done once, last).  ``arrival`` names a
+    column of ``facts``: only those that arrived before the label time count.  It
+    depends on fact and label together, so it needs the ``pairs`` strategy.
     """
     if not spec.features:
         raise SpecError("no features requested")
@@ -224,11 +227,13 @@ def point_in_time_features(
     if len(set(names)) != len(names):
         raise SpecError("feature names repeat")
     keys = label_keys(labels)
-    f = within_label_range(prepare_facts(facts, spec), keys, spec.windows)
-    if strategy == "sweep":
+    f = within_label_range(prepare_facts(facts, spec, *([arrival] if arrival else [])), keys, spec.windows)
+    if strategy == "sweep" and not arrival:
         feats = _sweep_all_windows(keys, f, spec)
     elif strategy == "pairs":
-        feats = _pair_features(keys, f, spec)
+        feats = _pair_features(keys, f, spec, arrival)
+    elif arrival:
+        raise SpecError("arrival times need the strategy 'pairs'")
     else:
         raise SpecError(f"unknown strategy {strategy!r}")
     out = attach(labels, feats, spec, names)
@@ -260,7 +265,7 @@ def range_join(keys: DataFrame, facts: DataFrame, windows: list[Window]) -> Data
     return k.join(fr, cond).drop("_fe", "_lo")
 
 
-def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFrame:
+def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec, arrival: str | None = None) -> DataFrame:
     if all(w.bounded for w in spec.windows):
         from featline.operators.joins import window_pairs
 
@@ -268,6 +273,8 @@ def _pair_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFram
         pairs = window_pairs(keys, f, spec.windows)
     else:
         pairs = range_join(keys, f, spec.windows)
+    if arrival:
+        pairs = pairs.where(F.col(arrival) < F.col("label_time"))
     pairs = pairs.withColumn("_xt", F.when(F.col("x").isNotNull(), days_between("label_time", "fact_time")))
     aggs = []
     flips = []
