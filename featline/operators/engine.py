@@ -11,13 +11,13 @@ result:
     * the *whole days* of the months in which ``S`` and ``L`` lie,
     * the *whole months* between them.
 
-    Label boundary rows are unioned into the facts and one sort-based sweep per
-    ``(entity, attribute, day)`` partition yields running aggregates at every
-    boundary, so the part of a day is read off a single row.  Day totals are
-    aggregated before they are shuffled and then gathered by month, at most 31 to
-    a month.  Each label merges its pieces with a stable (Chan et al.) moment
-    merge.  The facts themselves are shuffled once, a busy entity is spread over
-    one partition per day, and no label is paired with individual facts.  A
+    Label boundary rows are unioned into the facts of their days and one sort-based
+    sweep per ``(entity, attribute, day)`` partition yields running aggregates at
+    every boundary, so the part of a day is read off a single row.  Facts of all
+    other days are only totalled: by day before they are shuffled, then gathered by
+    month, at most 31 days to a month.  Each label merges its pieces with a stable
+    (Chan et al.) moment merge.  A busy entity is spread over one partition per
+    day, and no label is paired with individual facts.  A
     whole-history window merges the months that hold facts, so one very old fact
     adds one month, not all months since.
 
@@ -119,7 +119,7 @@ def prepare_facts(facts: DataFrame, spec: FeatureSpec, *keep: str) -> DataFrame:
         f = f.withColumn("value", value.cast(facts.schema["value"].dataType))
     vtype = facts.schema["value"].dataType
     numeric_input = isinstance(vtype, T.NumericType)
-    continuous = [a for a in attrs if spec.kind_of(a) != CATEGORICAL]
+    continuous = spec.numeric_attributes
     x = F.col("value").cast("double") if numeric_input else numeric_value("value")
     x = F.when(F.col("attribute").isin(continuous), x) if continuous else F.lit(None).cast("double")
     return f.select("entity", "attribute", "value", "fact_time", F.col("seq").cast("long").alias("seq"), x.alias("x"), *keep)
@@ -431,8 +431,8 @@ _FIELD_ORDER = [
 ]
 
 
-def _state_fields(need: set[str], suffix: bool = False) -> list[Column]:
-    """A row's state columns in their common order and shape."""
+def _state_fields(need: set[str], suffix: Column | None = None) -> list[Column]:
+    """A row's state columns in their common order and shape; ``suffix`` marks states that begin inside a day."""
     fields = []
     for k in _FIELD_ORDER:
         if k not in need:
@@ -440,11 +440,11 @@ def _state_fields(need: set[str], suffix: bool = False) -> list[Column]:
         c = F.col(k)
         if k in ("nf", "nl"):
             c = F.when(c.isNotNull(), F.struct(c["t"].alias("t"), c["s"].alias("s"), c["v"].alias("v")))
-        if k == "fl" and suffix:
+        if k == "fl" and suffix is not None:
             # The first non-null value's change indicator looks back past S; drop it.
             # ``f`` holds the negated indicator so that, among re-delivered copies
             # sharing the first position, the minimum picks the flagged one.
-            c = c + F.coalesce(F.col("nf")["f"], F.lit(0)).cast("long")
+            c = c + F.when(suffix, F.coalesce(F.col("nf")["f"], F.lit(0))).otherwise(F.lit(0)).cast("long")
         fields.append(c.alias(k))
     return fields
 
@@ -650,102 +650,89 @@ def _day_sweep(f: DataFrame, bounds: DataFrame, need: set[str]) -> tuple[DataFra
         "x",
         F.lit(1).alias("_kind"),
     )
-    rows = _with_day(fact_rows.unionByName(bounds), need)
     part = ["entity", "attribute", "_day"]
     asc = W.partitionBy(*part).orderBy("fact_time", "_kind", "seq")
-    flip = F.lit(0)
-    if "fl" in need:
+
+    def with_flips(rows: DataFrame) -> DataFrame:
+        if "fl" not in need:
+            return rows.withColumn("_flip", F.lit(0))
         prev = F.last("value", ignorenulls=True).over(asc.rowsBetween(W.unboundedPreceding, -1))
         changed = (F.col("_kind") == 1) & F.col("value").isNotNull() & prev.isNotNull() & (F.col("value") != prev)
-        flip = F.when(changed, F.lit(1)).otherwise(F.lit(0))
-    rows = rows.withColumn("_flip", flip)
+        return rows.withColumn("_flip", F.when(changed, F.lit(1)).otherwise(F.lit(0)))
+
+    by_day, bounds = _with_day(fact_rows, need), _with_day(bounds, need)
+    # Only days that hold a label or a window's start need running states.
+    near = by_day.join(bounds.select("entity", "_day").distinct(), ["entity", "_day"], "left_semi")
+    rows = with_flips(near.unionByName(bounds))
     desc = W.partitionBy(*part).orderBy(F.col("fact_time").desc(), F.col("_kind").asc(), F.col("seq").desc())
-    whole_day = desc.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     up = _state_exprs(need, asc.rowsBetween(W.unboundedPreceding, W.currentRow))
     down = _state_exprs(need, desc.rowsBetween(W.unboundedPreceding, W.currentRow))
     swept = rows.select(
         "*",
-        F.row_number().over(desc).alias("_pos"),
-        F.count(F.lit(1)).over(whole_day).alias("_rows"),
-        F.max("_kind").over(whole_day).alias("_any"),
         *[c.alias("_a_" + name) for name, c in up.items()],
         *[c.alias("_d_" + name) for name, c in down.items()],
     )
 
-    def edge(role: int, prefix: str) -> DataFrame:
-        state = [F.col(prefix + name).alias(name) for name in up]
-        at = swept.where(F.col("_role") == role)
-        at = at.select("entity", F.col("_lt").alias("label_time"), "attribute", "_ord", "_mask", *state)
-        piece = _piece_struct(F.col("_ord"), F.col("_mask"), _state_fields(need, suffix=role == 1))
-        return at.select("entity", "label_time", F.array(piece).alias("_ps"))
-
-    if "fl" in need:
-        # Value changes need the facts in order: at the last row in descending
-        # order the descending running state covers the entire day.
-        last = swept.where((F.col("_pos") == F.col("_rows")) & (F.col("_any") == 1))
-        days = last.select("entity", "attribute", "_month", "_day", *[F.col("_d_" + name).alias(name) for name in up])
-    else:
-        # Everything else is totalled before the shuffle: one row per day leaves
-        # each task, not the facts themselves.
-        totals = [c.alias(name) for name, c in _state_exprs(need).items()]
-        facts_by_day = _with_day(fact_rows, need).withColumn("_flip", F.lit(0))
-        days = facts_by_day.groupBy("entity", "attribute", "_month", "_day").agg(*totals)
-    return edge(0, "_a_").unionByName(edge(1, "_d_")), days
+    # A label reads the state from the day's begin, a window's start the one to its end.
+    at_start = F.col("_role") == 1
+    state = [F.when(at_start, F.col("_d_" + name)).otherwise(F.col("_a_" + name)).alias(name) for name in up]
+    edges = swept.where(F.col("_role").isNotNull())
+    edges = edges.select("entity", F.col("_lt").alias("label_time"), "attribute", "_ord", "_mask", "_role", *state)
+    piece = _piece_struct(F.col("_ord"), F.col("_mask"), _state_fields(need, suffix=at_start))
+    # Totals leave each task as one row per day, not as single facts; only value
+    # changes need the facts of a day in order first.
+    totals = [c.alias(name) for name, c in _state_exprs(need).items()]
+    days = with_flips(by_day).groupBy("entity", "attribute", "_month", "_day").agg(*totals)
+    return edges.select("entity", "label_time", F.array(piece).alias("_ps")), days
 
 
 def _month_pieces(keys: DataFrame, months: DataFrame, widx: dict[Window, int]) -> DataFrame:
     """Whole months inside the windows, and whole days of the months a window enters or leaves."""
     label_time = F.col("label_time")
-    starts = [(window_start(label_time, w), 1 << i) for w, i in widx.items() if w.bounded]
+    starts = [(i, window_start(label_time, w), 1 << i) for w, i in widx.items() if w.bounded]
     endless = sum(1 << i for w, i in widx.items() if not w.bounded)
-    edges = F.array(
-        *[F.struct(month_index(s).alias("month"), day_index(s).alias("day"), F.lit(bit).cast("long").alias("bit")) for s, bit in starts]
-    )
     here = month_index(label_time)
-    first = F.least(here, *[month_index(s) for s, _ in starts]) if starts else here
+    first = F.least(here, *[month_index(s) for _, s, _ in starts]) if starts else here
     span = keys.select(
         "entity",
         "label_time",
-        "attribute",
         here.alias("_here"),
         day_index(label_time).alias("_today"),
-        *([edges.alias("_edges")] if starts else []),
-        F.explode(F.sequence(first, here)).alias("_month"),
+        *[month_index(s).alias(f"_m{i}") for i, s, _ in starts],
+        *[day_index(s).alias(f"_d{i}") for i, s, _ in starts],
     )
+    span = span.withColumn("_month", F.explode(F.sequence(first, F.col("_here"))))
     zero = F.lit(0).cast("long")
 
-    def bits(chosen: Column) -> Column:
-        return F.aggregate(chosen, zero, lambda acc, e: acc + e["bit"])
+    def bits(holds) -> Column:
+        return reduce(Column.__add__, [F.when(holds(i), F.lit(bit).cast("long")).otherwise(zero) for i, _, bit in starts], zero)
 
-    # Windows that began in an earlier month, and those that begin in this one.
+    # Windows that began in an earlier month, and whether one begins in this month.
     is_here = F.col("_month") == F.col("_here")
-    earlier = F.when(is_here, F.lit(endless).cast("long")).otherwise(zero)
-    columns = ["entity", "attribute", "_month", "label_time", "_today", is_here.alias("_is_here")]
-    if starts:
-        earlier = earlier + bits(F.filter("_edges", lambda e: e["month"] < F.col("_month")))
-        columns.append(F.filter("_edges", lambda e: e["month"] == F.col("_month")).alias("_begin"))
-    span = span.select(*columns, earlier.alias("_earlier"))
+    earlier = F.when(is_here, F.lit(endless).cast("long")).otherwise(zero) + bits(lambda i: F.col(f"_m{i}") < F.col("_month"))
+    split = reduce(Column.__or__, [F.col(f"_m{i}") == F.col("_month") for i, _, _ in starts], is_here)
+    # A window's start day counts in the month in which it lies, and in no other.
+    days = [F.when(F.col(f"_m{i}") == F.col("_month"), F.col(f"_d{i}")).alias(f"_d{i}") for i, _, _ in starts]
+    span = span.select(
+        "entity", "_month", "label_time", "_today", is_here.alias("_is_here"), earlier.alias("_earlier"), split.alias("_split"), *days
+    )
 
     def day_mask(day: Column) -> Column:
-        mask = F.when(F.col("_is_here"), F.col("_earlier")).otherwise(zero)
-        if starts:
-            mask = mask + bits(F.filter("_begin", lambda e: e["day"] < day))
+        mask = F.when(F.col("_is_here"), F.col("_earlier")).otherwise(zero) + bits(lambda i: F.col(f"_d{i}") < day)
         return F.when(day < F.col("_today"), mask).otherwise(zero)
 
     def piece(total: Column, mask: Column) -> Column:
         names = [fld.name for fld in months.schema["_total"].dataType.fields]
         return _piece_struct(total["ord"], mask, [total[n].alias(n) for n in names if n != "ord"])
 
-    split = F.col("_is_here")
-    if starts:
-        split = split | (F.size("_begin") > 0)
-    # An empty list of the right type comes from filtering, not from a typed literal.
-    by_day = F.transform(F.filter("_days", lambda d: split), lambda d: piece(d, day_mask(d["ord"])))
-    whole = F.array(piece(F.col("_total"), F.when(F.col("_is_here"), zero).otherwise(F.col("_earlier"))))
-    joined = span.join(months, ["entity", "attribute", "_month"])
-    found = joined.select("entity", "label_time", F.concat(whole, by_day).alias("_ps"))
-    found = found.select("entity", "label_time", F.filter("_ps", lambda p: p["mask"] != 0).alias("_ps"))
-    return found.where(F.size("_ps") > 0)
+    joined = span.join(months, ["entity", "_month"])
+    whole = joined.where("NOT _is_here AND _earlier != 0")
+    whole = whole.select("entity", "label_time", F.array(piece(F.col("_total"), F.col("_earlier"))).alias("_ps"))
+    by_day = joined.where("_split").select(
+        "entity", "label_time", F.transform("_days", lambda d: piece(d, day_mask(d["ord"]))).alias("_ps")
+    )
+    by_day = by_day.select("entity", "label_time", F.filter("_ps", lambda p: p["mask"] != 0).alias("_ps"))
+    return whole.unionByName(by_day.where(F.size("_ps") > 0))
 
 
 def _history_pieces(keys: DataFrame, months: DataFrame, mask: int, zero: Column, merge) -> DataFrame:
@@ -794,7 +781,7 @@ def _sweep_features(keys: DataFrame, f: DataFrame, spec: FeatureSpec) -> DataFra
         "_days",
         F.struct(F.col("_days")[0]["ord"].alias("ord"), *[F.col("_sum")[n].alias(n) for n in names]).alias("_total"),
     )
-    pieces = [edges, _month_pieces(k, months, widx)]
+    pieces = [edges, _month_pieces(keys, months, widx)]
     endless = sum(1 << i for w, i in widx.items() if not w.bounded)
     if endless:
         pieces.append(_history_pieces(k, months, endless, zero, merge))

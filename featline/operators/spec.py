@@ -101,11 +101,10 @@ class FeatureSpec:
                 seen.append(f.window)
         return seen
 
-    def kind_of(self, attribute: str) -> str:
-        for f in self.features:
-            if f.attribute == attribute:
-                return f.kind
-        return CONTINUOUS
+    @property
+    def numeric_attributes(self) -> list[str]:
+        """Attributes whose values some feature uses as numbers."""
+        return [a for a in self.attributes if any(f.attribute == a and f.kind != CATEGORICAL for f in self.features)]
 
     @classmethod
     def cross(

@@ -176,3 +176,10 @@ def test_num_flips_and_gradient(spark, strategy):
     assert out[1]["flips"] == 2
     assert out[1]["trend"] == pytest.approx(2.0)
     assert out[2]["trend"] is None and out[2]["flips"] == 0
+
+
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_one_attribute_may_be_categorical_and_continuous(spark, strategy):
+    spec = FeatureSpec([Feature("last", "loans", "last", Window(1), CATEGORICAL), Feature("sum", "loans", "sum", Window(1), CONTINUOUS)])
+    row = point_in_time_features(labels_df(spark, [(1, "ada", "2021-04-01 00:00:00")]), facts_df(spark, LIBRARY_FACTS), spec, strategy=strategy).first()
+    assert (row["last"], row["sum"]) == ("10", 14.0)

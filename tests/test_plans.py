@@ -32,18 +32,14 @@ def test_fact_scan_prunes_columns_and_pushes_filters(spark, odd):
         assert "ingested_at" not in line.split("ReadSchema")[1]
 
 
-def test_sweep_shuffles_the_facts_once_and_by_day(spark, odd):
+def test_only_facts_on_label_and_start_days_are_sorted(spark, odd):
     spec = FeatureSpec.cross({"balance": "int", "status": "int"}, ["sum", "stddev", "last"], [1, 6])
     df = point_in_time_features(label_spine(spark, odd), fact_log(spark, odd), spec)
-    df.collect()
-    # The outermost plan as it ran; subqueries print their own, further indented.
-    final = _plan(df).split("\n+- == Initial Plan ==")[0]
-    shuffles = [l for l in final.split("\n") if " Exchange hashpartitioning(entity" in l and "_day#" in l]
-    # Single facts and label bounds travel by day; totals are aggregated before they travel.
-    raw = [l for l in shuffles if "ReusedExchange" not in l and "_month#" not in l.split("_day#")[0]]
-    assert len(raw) == 1 and "ReusedExchange" in final, final
-    scans = [l for l in final.split("\n") if "FileScan parquet" in l and "attribute#" in l.split("]")[0]]
-    assert len(scans) == 2, final
+    # Below every window over single facts lies the filter by days; totals have no window at all.
+    lines = _plan(df).split("\n")
+    windows = [i for i, l in enumerate(lines) if " Window [" in l]
+    semi = [i for i, l in enumerate(lines) if "LeftSemi" in l and "_day#" in l]
+    assert len(semi) == 1 and windows and max(windows) < semi[0]
 
 
 def test_order_by_label_sorts_once_at_the_end(spark, odd):
