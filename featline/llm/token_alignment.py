@@ -117,25 +117,29 @@ class Aligner:
         return found
 
     def _align(self, text: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple | None:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
         octets = text.encode()
-        if b"".join(a_bytes) != octets or b"".join(b_bytes) != octets:
+        if any(b"".join(map(x.__getitem__, ids)) != octets for x, ids in ((self.first_bytes, a), (self.second_bytes, b))):
             return None
         groups = coarse_groups(a_spans, b_spans)
         if len(octets) > len(text):
+            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
             groups = [g for c in groups for g in refined(c, a_bytes, b_bytes)]
-        counted, names = Counter(), []
+        counted: dict[int, int] = {}
+        names = []
         for i, k, j, m in groups:
-            names.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
             if k - i == 1 and m - j == 1:
-                counted[a[i] << 32 | b[j]] += 1
+                names.append(f"{a[i]}|{b[j]}")
+                pair = a[i] << 32 | b[j]
+                counted[pair] = counted.get(pair, 0) + 1
                 continue
-            others = Counter(b[j:m]).items()
-            for x, n in Counter(a[i:k]).items():
+            names.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
+            others = Counter(b[j:m]).items() if m - j > 1 else ((b[j], 1),)
+            for x, n in Counter(a[i:k]).items() if k - i > 1 else ((a[i], 1),):
                 for y, o in others:
-                    counted[x << 32 | y] += n * o
-        links = np.fromiter(counted.values(), np.int64, len(counted))
-        return (len(a), len(b), len(groups), int(links.sum())), ";".join(names), np.fromiter(counted, np.int64, len(counted)), links
+                    pair = x << 32 | y
+                    counted[pair] = counted.get(pair, 0) + n * o
+        pairs, links = np.array([list(counted), list(counted.values())], np.int64)
+        return (len(a), len(b), len(groups), sum(counted.values())), ";".join(names), pairs, links
 
 
 def coarse_groups(a_spans: list[tuple[int, int]], b_spans: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
