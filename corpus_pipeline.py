@@ -15,6 +15,21 @@ from featline.llm.storage import stored
 from featline.sources.tables import read_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Every document as one value ``row``, whatever its columns are called, beside the keys that results are joined by."""
+    return docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("key"), F.xxhash64("text").alias("hash"), F.col("source").alias("group")
+    )
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter.
 
@@ -23,23 +38,24 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     model = language_id.train(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, into="_language")
-    return found.where(F.col("_language.lang") != language_id.UNDETERMINED).select(docs.columns)
+    into = unused(docs, "language")
+    found = language_id.identify(docs, model, into=into)
+    return found.where(F.col(into)["lang"] != language_id.UNDETERMINED).select(docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; a document may be left without text."""
-    cut = line_dedup.dedup_lines(docs, into="_removed")
+    cut = line_dedup.dedup_lines(docs, into=unused(docs, "removed"))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def unlike_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     kept = simhash.near_duplicates(docs).where("kept").select("id", "text_hash").distinct()
-    rows = docs.withColumn("_hash", F.xxhash64("text"))
-    found = rows.join(kept, rows.doc_id.eqNullSafe(kept.id) & (rows._hash == kept.text_hash), "left_semi")
-    nth = F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("doc_id"))
-    return found.withColumn("_nth", nth).where("_nth = 1").select(docs.columns)
+    rows = keyed(docs)
+    found = rows.join(kept, rows.key.eqNullSafe(kept.id) & (rows.hash == kept.text_hash), "left_semi")
+    nth = F.row_number().over(Window.partitionBy("key", "hash").orderBy("key"))
+    return found.withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,12 +65,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """
     mixed = mixing.mix_sources(docs).select("id", "text_hash", F.col("source").alias("from"), "copies")
     mixed = mixed.groupBy("id", "text_hash", "from").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0")
-    nth = F.row_number().over(Window.partitionBy("doc_id", "_hash", "source").orderBy("doc_id"))
-    rows = docs.withColumn("_hash", F.xxhash64("text")).withColumn("_nth", nth)
-    same = rows.doc_id.eqNullSafe(mixed.id) & (rows._hash == mixed.text_hash) & rows.source.eqNullSafe(mixed["from"])
+    nth = F.row_number().over(Window.partitionBy("key", "hash", "group").orderBy("key"))
+    rows = keyed(docs).withColumn("nth", nth)
+    same = rows.key.eqNullSafe(mixed.id) & (rows.hash == mixed.text_hash) & rows.group.eqNullSafe(mixed["from"])
     # The nth of the rows takes every copy whose number leaves n when divided by the rows.
-    own = F.explode(F.sequence(F.col("_nth").cast("long"), F.col("copies"), F.col("rows")))
-    return rows.join(mixed, same).where("_nth <= copies").withColumn("_copy", own).select(docs.columns)
+    own = F.explode(F.sequence(F.col("nth").cast("long"), F.col("copies"), F.col("rows")))
+    return rows.join(mixed, same).where("nth <= copies").withColumn("copy", own).select("row.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
