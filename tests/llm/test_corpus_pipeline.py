@@ -33,6 +33,17 @@ def test_empty_corpus(spark):
     assert docs.count() == 0
 
 
+def test_extra_columns_of_any_name_stay_as_they_are(spark):
+    names = ["id", "copies", "rows", "from", "key", "hash", "row", "nth", "language", "removed", "text_hash"]
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(12)]
+    rows = [(i, t, "en", f"s{i % 3}", len(t), *[f"{i}{n}" for n in names]) for i, t in enumerate(texts)]
+    kinds = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, kinds)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, ""), name)
+        assert set(map(tuple, docs.collect())) <= set(rows) and docs.count()
+
+
 def test_repeated_rows_share_their_copies(spark):
     rows = [(1, "a b c", "en", "s0", n) for n in range(4)] + [(i, "d e", "en", f"s{i % 3}", 0) for i in range(2, 30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
