@@ -264,7 +264,27 @@ def inverse_fourier_transform(spectra: DataFrame, keys: list[str], array_samples
     return _transform(spectra, keys, ["k"], "re", "im", "j", False, True, array_samples)
 
 
-def rank_regression(values: DataFrame, keys: list[str], x: str = "x", partitions: int | None = None) -> DataFrame:
+def in_value_order(values: DataFrame, keys: list[str], x: str, ties: list[str], partitions: int) -> DataFrame:
+    """Rows of each group in order of ``x`` over several partitions: ``keys, _x``, partition ``_p`` and place ``_i`` in it.
+
+    ``ties`` order rows of equal value, so that a frequent value can span partitions.
+    """
+    v = values.where(F.col(x).isNotNull())
+    tied = [F.col(t).alias(f"_t{i}") for i, t in enumerate(ties)]
+    v = v.select(*keys, F.col(x).cast("double").alias("_x"), *tied)
+    order = [*keys, "_x", *[f"_t{i}" for i in range(len(ties))]]
+    return v.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select(
+        *keys,
+        "_x",
+        F.spark_partition_id().alias("_p"),
+        # The low 33 bits are the row's position inside its partition.
+        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).cast("double").alias("_i"),
+    )
+
+
+def rank_regression(
+    values: DataFrame, keys: list[str], x: str = "x", partitions: int | None = None, ties: list[str] | None = None
+) -> DataFrame:
     """Least-squares fit of each value's 0-based rank on the value, per group.
 
     The ranking is distributed: rows are range-partitioned by ``(keys, x)``, so
@@ -275,23 +295,13 @@ def rank_regression(values: DataFrame, keys: list[str], x: str = "x", partitions
     rank offset, and the chunks of a group are merged with the stable
     parallel-moment formulas.  No task ever holds a whole series.
 
-    Equal values take consecutive ranks in any order.  Returns ``keys, n,
+    Equal values take consecutive ranks, in the order of the columns ``ties`` if given;
+    name the rows' id there, so that a frequent value is not kept in one partition.  Returns ``keys, n,
     slope, intercept, r2``; the fit is null with fewer than two distinct values.
     """
     spark = values.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = values.where(F.col(x).isNotNull()).select(*keys, F.col(x).cast("double").alias("_x"))
-    local = (
-        v.repartitionByRange(parts, *keys, "_x")
-        .sortWithinPartitions(*keys, "_x")
-        .select(
-            *keys,
-            "_x",
-            F.spark_partition_id().alias("_p"),
-            # The low 33 bits are the row's position inside its partition.
-            F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).cast("double").alias("_i"),
-        )
-    )
+    local = in_value_order(values, keys, x, ties or [], parts)
     chunks = local.groupBy(*keys, "_p").agg(
         F.count(F.lit(1)).alias("_m"),
         F.min("_i").alias("_i0"),

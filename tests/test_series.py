@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featline.operators.series import fourier_transform, inverse_fourier_transform, rank_regression
+from featline.operators.series import fourier_transform, in_value_order, inverse_fourier_transform, rank_regression
 
 
 def test_forward_transform_example(spark):
@@ -88,3 +88,12 @@ def test_long_series_spread_over_partitions(spark, n):
     tol = 1e-6 * np.abs(vals).sum()
     assert np.abs(_spectrum(fwd, n, "k") - np.fft.ifft(vals, norm="forward")).max() < tol
     assert np.abs(_spectrum(inverse_fourier_transform(fwd, ["key"]), n, "j") - vals).max() < 1e-6
+
+
+def test_a_frequent_value_spans_partitions(spark):
+    rows = spark.range(20_000).selectExpr("id", "'a' AS series", "IF(id % 2 = 0, 7.0D, CAST(id AS DOUBLE)) AS x")
+    dealt = in_value_order(rows, ["series"], "x", ["id"], 8)
+    sizes = [r["count"] for r in dealt.groupBy("_p").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 2 * 20_000 / 8
+    whole, cut = (rank_regression(rows, ["series"], partitions=n, ties=["id"]).first() for n in (1, 8))
+    assert whole.n == cut.n == 20_000 and abs(whole.slope - cut.slope) < 1e-9 and abs(whole.r2 - cut.r2) < 1e-9
