@@ -3,16 +3,15 @@
 The transform follows the positive-exponent, unscaled convention
 ``X[k] = sum_j x[j] exp(+2 pi i j k / n)`` with inverse
 ``x[j] = (1/n) sum_k X[k] exp(-2 pi i j k / n)``; any length ``n >= 1``.
-Short series travel as one ordered array each, many per Arrow batch; long ones
-are cut into blocks that Spark shuffles between the steps of the transform.
+Every series is numbered over the cluster and cut into blocks of bounded size.
+Blocks of one series meet in shuffles between the steps of the transform; a series
+that is a single block has nothing to exchange.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window as W
@@ -23,9 +22,8 @@ _SPECTRUM = T.StructType(
     [T.StructField("re", T.ArrayType(T.DoubleType())), T.StructField("im", T.ArrayType(T.DoubleType()))]
 )
 
-# A series of at most this many samples is one array, transformed whole inside a
-# batch.  A longer one is cut into blocks of about the square root of its length.
-ARRAY_SAMPLES = 1 << 17
+# Samples of a series that one task holds at a time.
+BLOCK = 1 << 17
 
 
 def _dft_udf(positive: bool):
@@ -50,10 +48,10 @@ def _dft_udf(positive: bool):
     return F.pandas_udf(run, _SPECTRUM)
 
 
-def _array_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool) -> DataFrame:
-    """Collect each series (``_re``, ``_im``) in ``order`` into one array, transform, explode."""
-    sample = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.col("_re"), F.col("_im"))
-    grouped = df.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
+def _single_block_dft(pos: DataFrame, keys: list[str], positive: bool) -> DataFrame:
+    """Transform of series that are one block each: gathered by position, many per Arrow batch."""
+    sample = F.struct("_j", "_re", "_im")
+    grouped = pos.groupBy(*keys).agg(F.array_sort(F.collect_list(sample)).alias("_s"))
     spec = _dft_udf(positive)(F.col("_s._re"), F.col("_s._im"))
     zipped = F.arrays_zip(spec["re"].alias("re"), spec["im"].alias("im"))
     return grouped.select(*keys, F.size("_s").cast("long").alias("_n"), F.posexplode(zipped).alias("_k", "_c")).select(
@@ -174,8 +172,8 @@ def _result_blocks(sign: int):
     return F.pandas_udf(run, _SPECTRUM)
 
 
-def _block_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool) -> DataFrame:
-    """Distributed DFT of series of any length ``n``, also a prime one.
+def _many_block_dft(pos: DataFrame, keys: list[str], positive: bool) -> DataFrame:
+    """Transform of series of several blocks and any length ``n``, also a prime one.
 
     ``jk = (j^2 + k^2 - (k - j)^2) / 2`` turns the transform into a circular
     convolution of a power-of-two length ``M >= 2n - 1``.  With ``M = M1 M2`` both
@@ -184,7 +182,7 @@ def _block_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool)
     """
     sign = 1 if positive else -1
     bits = F.ceil(F.log2((2 * F.col("_n")).cast("double"))).cast("int")
-    pos = series_positions(df, keys, order).withColumn("_bits", bits)
+    pos = pos.withColumn("_bits", bits)
     m1 = F.expr("shiftleft(1L, _bits div 2)").alias("_m1")
     m2 = F.expr("shiftleft(1L, _bits - _bits div 2)").alias("_m2")
     mirrored = F.when(F.col("_j") > 0, F.array("_j", -F.col("_j"))).otherwise(F.array("_j"))
@@ -213,55 +211,38 @@ def _block_dft(df: DataFrame, keys: list[str], order: list[str], positive: bool)
 
 
 def _transform(
-    series: DataFrame,
-    keys: list[str],
-    order: list[str],
-    re: str,
-    im: str | None,
-    index_name: str,
-    positive: bool,
-    scale: bool,
-    array_samples: int,
+    series: DataFrame, keys: list[str], order: list[str], re: str, im: str | None, index_name: str, positive: bool, block: int
 ) -> DataFrame:
-    """DFT of every series, as one array or in blocks by its length."""
+    """DFT of every series; the inverse (``positive`` false) is scaled by 1/n."""
     src = series.select(
         *keys, *[c for c in order if c not in keys], F.col(re).cast("double").alias("_re"),
         (F.col(im).cast("double") if im else F.lit(0.0)).alias("_im"),
     )
-    long = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > array_samples)
-    if long.isEmpty():
-        out = _array_dft(src, keys, order, positive)
-    else:
-        listed = long.select(*[F.col(k).alias(f"_l{i}") for i, k in enumerate(keys)])
-        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_l{i}")) for i, k in enumerate(keys)])
-        out = _array_dft(src.join(listed, same, "left_anti"), keys, order, positive).unionByName(
-            _block_dft(src.join(listed, same, "left_semi"), keys, order, positive)
-        )
-    n = F.col("_n").cast("double")
-    return out.select(
-        *keys,
-        F.col("_k").cast("long").alias(index_name),
-        (F.col("_re") / n if scale else F.col("_re")).alias("re"),
-        (F.col("_im") / n if scale else F.col("_im")).alias("im"),
+    # Numbering leaves the samples in a checkpoint, from which both branches read.
+    pos = series_positions(src, keys, order).select(*keys, "_j", "_n", "_re", "_im")
+    out = _single_block_dft(pos.where(F.col("_n") <= block), keys, positive).unionByName(
+        _many_block_dft(pos.where(F.col("_n") > block), keys, positive)
     )
+    n = F.lit(1.0) if positive else F.col("_n").cast("double")
+    return out.select(*keys, F.col("_k").alias(index_name), (F.col("_re") / n).alias("re"), (F.col("_im") / n).alias("im"))
 
 
-def fourier_transform(
-    series: DataFrame, keys: list[str], order: list[str], value: str = "x", array_samples: int = ARRAY_SAMPLES
-) -> DataFrame:
+def fourier_transform(series: DataFrame, keys: list[str], order: list[str], value: str = "x", block: int = BLOCK) -> DataFrame:
     """Forward transform of every series: one row per series and ``k`` with ``re`` and ``im``.
 
     Samples are taken in ``order``, which must be unique inside a series, and
-    treated as evenly spaced.  Series up to ``array_samples`` samples travel as
-    one array each, many per Arrow batch; longer ones are transformed in blocks
-    spread over the cluster, exactly and at any length.
+    treated as evenly spaced.  ``block`` bounds the samples that a task holds at a time.
     """
-    return _transform(series, keys, order, value, None, "k", True, False, array_samples)
+    return _transform(series, keys, order, value, None, "k", True, block)
 
 
-def inverse_fourier_transform(spectra: DataFrame, keys: list[str], array_samples: int = ARRAY_SAMPLES) -> DataFrame:
-    """Inverse transform of spectra ``(keys..., k, re, im)``: one row per series and ``j``."""
-    return _transform(spectra, keys, ["k"], "re", "im", "j", False, True, array_samples)
+def inverse_fourier_transform(spectra: DataFrame, keys: list[str], block: int = BLOCK) -> DataFrame:
+    """Inverse transform of spectra ``(keys..., k, re, im)``: one row per series and ``j``.
+
+    The spectra are checkpointed first, so a forward transform behind them runs once.
+    """
+    shared_dir(spectra.sparkSession)
+    return _transform(spectra.checkpoint(), keys, ["k"], "re", "im", "j", False, block)
 
 
 def in_value_order(values: DataFrame, keys: list[str], x: str, ties: list[str], partitions: int) -> DataFrame:

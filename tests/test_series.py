@@ -70,12 +70,12 @@ def test_block_transform_matches_numpy(spark, n):
     vals = np.random.default_rng(n).normal(50, 20, n)
     rows = [("long", i, float(v)) for i, v in enumerate(vals)] + [("short", i, float(v)) for i, v in enumerate([1.0, 2.0, 3.0, 4.0])]
     df = spark.createDataFrame(rows, "key string, pos int, x double")
-    fwd = fourier_transform(df, ["key"], ["pos"], array_samples=8).cache()
+    fwd = fourier_transform(df, ["key"], ["pos"], block=8).cache()
     tol = 1e-9 * np.abs(vals).sum()
     assert np.abs(_spectrum(fwd, n, "k") - np.fft.ifft(vals, norm="forward")).max() < tol
     short = {r["k"]: complex(r["re"], r["im"]) for r in fwd.where("key = 'short'").collect()}
     assert len(short) == 4 and abs(short[1] - (-2 - 2j)) < 1e-9
-    back = inverse_fourier_transform(fwd, ["key"], array_samples=8)
+    back = inverse_fourier_transform(fwd, ["key"], block=8)
     assert np.abs(_spectrum(back, n, "j") - vals).max() < tol
 
 
