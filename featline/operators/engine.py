@@ -681,8 +681,9 @@ def _day_sweep(f: DataFrame, bounds: DataFrame, need: set[str]) -> tuple[DataFra
     piece = _piece_struct(F.col("_ord"), F.col("_mask"), _state_fields(need, suffix=at_start))
     # Totals leave each task as one row per day, not as single facts; only value
     # changes need the facts of a day in order first.
+    # The keys stand in the order in which value changes were sorted, so that sort serves both.
     totals = [c.alias(name) for name, c in _state_exprs(need).items()]
-    days = with_flips(by_day).groupBy("entity", "attribute", "_month", "_day").agg(*totals)
+    days = with_flips(by_day).groupBy(*part, "_month").agg(*totals)
     return edges.select("entity", "label_time", F.array(piece).alias("_ps")), days
 
 
@@ -726,13 +727,11 @@ def _month_pieces(keys: DataFrame, months: DataFrame, widx: dict[Window, int]) -
         return _piece_struct(total["ord"], mask, [total[n].alias(n) for n in names if n != "ord"])
 
     joined = span.join(months, ["entity", "_month"])
-    whole = joined.where("NOT _is_here AND _earlier != 0")
-    whole = whole.select("entity", "label_time", F.array(piece(F.col("_total"), F.col("_earlier"))).alias("_ps"))
-    by_day = joined.where("_split").select(
-        "entity", "label_time", F.transform("_days", lambda d: piece(d, day_mask(d["ord"]))).alias("_ps")
-    )
-    by_day = by_day.select("entity", "label_time", F.filter("_ps", lambda p: p["mask"] != 0).alias("_ps"))
-    return whole.unionByName(by_day.where(F.size("_ps") > 0))
+    # A month that a window crosses gives its total, one that a window enters or leaves its days.
+    total = F.array(piece(F.col("_total"), F.when(F.col("_is_here"), zero).otherwise(F.col("_earlier"))))
+    by_day = F.when(F.col("_split"), F.transform("_days", lambda d: piece(d, day_mask(d["ord"])))).otherwise(F.array())
+    found = joined.select("entity", "label_time", F.filter(F.concat(total, by_day), lambda p: p["mask"] != 0).alias("_ps"))
+    return found.where(F.size("_ps") > 0)
 
 
 def _history_pieces(keys: DataFrame, months: DataFrame, mask: int, zero: Column, merge) -> DataFrame:
