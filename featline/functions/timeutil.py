@@ -45,6 +45,14 @@ def month_index(ts: Column | str) -> Column:
     return (F.year(c) - 1970) * 12 + F.month(c) - 1
 
 
+def month_at(index: Column | str) -> Column:
+    """First instant of the month with this :func:`month_index`."""
+    i = _col(index)
+    return F.make_timestamp_ntz(
+        (F.floor(i / 12) + 1970).cast("int"), (F.pmod(i, F.lit(12)) + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
+
+
 def day_index(ts: Column | str) -> Column:
     """Days since 1970-01-01 as an integer bucket id."""
     return F.datediff(F.to_date(_col(ts)), F.lit("1970-01-01").cast("date"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featline.functions.timeutil import month_index
@@ -42,3 +42,17 @@ def value_history(facts: DataFrame) -> DataFrame:
     return ends.select(
         *SERIES, F.col("fact_time").alias("valid_from"), F.coalesce("_next", "_following").alias("valid_to"), F.col("_held.value").alias("value")
     )
+
+
+def held_at_month_starts(history: DataFrame, first: int | Column, last: int | Column) -> DataFrame:
+    """``entity, attribute, month, value``: what each series held just before each month began.
+
+    ``first`` and ``last`` are month numbers of :func:`month_index`.  A value holds until
+    its series changes, however long that takes.
+    """
+    first, last = (m if isinstance(m, Column) else F.lit(m) for m in (first, last))
+    # A value counts at month starts after its first fact, up to the next change.
+    begin = F.greatest(first, month_index("valid_from") + 1)
+    end = F.least(last, F.coalesce(month_index("valid_to"), last))
+    spans = history.select(*SERIES, "value", begin.alias("_begin"), end.alias("_end")).where("_begin <= _end")
+    return spans.select(*SERIES, F.explode(F.sequence("_begin", "_end")).alias("month"), "value")
