@@ -1,5 +1,5 @@
 """Jobs about the state of all accounts at month starts: outcome labels, moves between
-statuses, ranks among peers; and how fresh features and snapshots are against the fact log."""
+statuses, ranks among peers, balances over time; and how fresh features and snapshots are against the fact log."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from featline.functions.timeutil import days_between, month_at, month_index, month_start
+from featline.functions.timeutil import days_between, minus_months, month_at, month_index, month_start
 from featline.functions.values import numeric_value
 from featline.operators.engine import point_in_time_features
 from featline.operators.history import held_at_month_starts, value_history
 from featline.operators.series import series_positions
-from featline.operators.spec import CATEGORICAL, Feature, FeatureSpec, Window
+from featline.operators.spec import CATEGORICAL, CONTINUOUS, Feature, FeatureSpec, Window
 from featline.plans.matrix import FLAGSHIP_ATTRIBUTES, FLAGSHIP_WINDOWS, SPINE_COLUMNS
 from featline.session import shared_dir
 from featline.sources.sinks import job_output_path, read_back, write_table
@@ -112,6 +112,45 @@ def peer_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(ranks, ["entity", "month"], "left").select(*SPINE_COLUMNS, "portfolio", "balance", "n_peers", "balance_rank")
 
 
+def time_weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per label, the balance averaged over time in its last 1, 2, 6 and 18 months, and the days it was known.
+
+    Each balance weighs as long as it was held.  A window is the sum of the stretches that
+    ended in it, less the part of the first one before the window, and the stretch that
+    the label interrupts.  So sums, firsts and lasts suffice, and no label meets single facts.
+    """
+    facts = fact_log(spark, data_dir).where(F.col("attribute") == "balance").withColumn("value", numeric_value("value"))
+    held = value_history(facts.where(F.col("value").isNotNull()))
+    days = days_between("valid_from", "valid_to")
+    ended = held.where(F.col("valid_to").isNotNull())
+    stretch = F.struct("valid_from", F.col("value").alias("x"))
+
+    def fact(name: str, value, time: str) -> list:
+        return ["entity", F.lit(name).alias("attribute"), value.alias("value"), F.col(time).alias("fact_time"), F.lit(0).alias("seq")]
+
+    sums = ended.select(*fact("area", F.col("value") * days, "valid_to")).unionByName(ended.select(*fact("days", days, "valid_to")))
+    edges = ended.select(*fact("ended", stretch, "valid_to")).unionByName(held.select(*fact("begun", stretch, "valid_from")))
+    totals = [Feature(f"_{a}_{w}", a, "sum", Window(w), CONTINUOUS) for a in ("area", "days") for w in FLAGSHIP_WINDOWS]
+    ends = [Feature(f"_first_{w}", "ended", "first", Window(w), CATEGORICAL) for w in FLAGSHIP_WINDOWS]
+    ends.append(Feature("_now", "begun", "last", Window(0, "all"), CATEGORICAL))
+    spine = label_spine(spark, data_dir)
+    found = point_in_time_features(spine, sums, FeatureSpec(totals)).join(
+        point_in_time_features(spine.select("label_id", "entity", "label_time"), edges, FeatureSpec(ends)).drop("entity", "label_time"),
+        "label_id",
+    )
+    zero, now = F.lit(0.0), F.col("_now")
+    averages, known = [], []
+    for w in FLAGSHIP_WINDOWS:
+        start, first = minus_months("label_time", w), F.col(f"_first_{w}")
+        before = F.greatest(zero, days_between(first["valid_from"], start))
+        since = F.when(now.isNull(), zero).otherwise(days_between(F.greatest(now["valid_from"], start), "label_time"))
+        total = F.coalesce(F.col(f"_days_{w}"), zero) - before + since
+        area = F.coalesce(F.col(f"_area_{w}"), zero) - F.coalesce(first["x"] * before, zero) + F.coalesce(now["x"] * since, zero)
+        averages.append(F.when(total > 0, area / total).alias(f"balance_avg_{w}"))
+        known.append(total.alias(f"held_days_{w}"))
+    return found.select(*SPINE_COLUMNS, *averages, *known)
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, the age in days of the newest numeric fact behind each flagship attribute and window."""
     facts = fact_log(spark, data_dir).where(F.col("attribute").isin(list(FLAGSHIP_ATTRIBUTES)) & numeric_value("value").isNotNull())
