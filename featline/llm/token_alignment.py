@@ -4,15 +4,12 @@ The first tokenizer is byte-level BPE (``.json``), the second a SentencePiece mo
 Both read a text with a space before it.  Positions where tokens of both end cut the
 text into groups; all tokens of a group are linked.
 
-The libraries' character spans give coarse cuts.  They can't tell where tokens end
-inside a character of several bytes, so groups with such characters are refined by the
-bytes that each token stands for.
-
-Neither tokenizer joins what a space separates, so texts are cut there and each
-distinct stretch is aligned once in a Python worker.  A pair's count is the number of
-documents that link it.  Documents carry their distinct pairs; the most frequent ones,
-at most ``FREQUENT``, are looked up where the documents lie, and only the others travel
-to their counts.
+Every token stands for known bytes.  So the running sums of their lengths give the
+places where tokens end, and array operations on whole texts do the rest.
+
+A pair's count is the number of documents that link it.  Documents carry their distinct
+pairs; the most frequent ones, at most ``FREQUENT``, are looked up where the documents
+lie, and only the others travel to their counts.
 """
 
 from __future__ import annotations
@@ -20,7 +17,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -29,50 +25,65 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featline.llm.storage import stored
-from featline.llm.tokenizer import TokenizerFile, byte_of_character, is_byte_level
+from featline.llm.tokenizer import JsonEncoder, SentencePieceEncoder, TokenizerFile, byte_of_character, is_byte_level
 
 FREQUENT = 1 << 18  # pairs that every task holds, 17 bytes each
-CACHED = 1 << 19  # stretches that a Python worker remembers
-LONGEST_CACHED = 64  # characters
-BLOCK = 1 << 20  # characters split at a time
-# Before a space that follows a visible character and is not the last character.
+CACHED = 1 << 12  # short texts whose alignment a Python worker remembers
+LONGEST_CACHED = 256  # characters
+BLOCK = 1 << 20  # characters encoded at a time
+# Before a space that follows a visible character and is not the last character: neither
+# tokenizer joins what is cut there.
 CUT = re.compile(r"(?<=[!-~\w])(?= .)", re.DOTALL)
 NOTHING = (0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64))
 
 
+class Spelling:
+    """The bytes of numbered strings, joined for any sequence of numbers."""
+
+    def __init__(self, octets: list[bytes]):
+        self.lengths = np.array([len(x) for x in octets], np.int32)
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+        self.octets = np.frombuffer(b"".join(octets), np.uint8)
+
+    def ends(self, numbers: np.ndarray) -> np.ndarray:
+        return np.cumsum(self.lengths[numbers], dtype=np.int32)
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        at = np.repeat(self.starts[numbers] - ends + lengths, lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.octets[at]
+
+
 class Aligner:
     """Groups and linked pairs of whole texts."""
 
     def __init__(self, first: TokenizerFile, second: TokenizerFile):
-        import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_buffer(first.data)
-        self.first.encode_special_tokens = True  # their strings are ordinary text
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=second.data)
+        self.first = JsonEncoder(first.data, special_as_text=True)
+        self.second = SentencePieceEncoder(second.data)
         octet = byte_of_character()
-        vocabulary = self.first.get_vocab(with_added_tokens=True)
-        self.first_bytes = {
-            i: bytes(octet[c] for c in t) if all(c in octet for c in t) else t.encode() for t, i in vocabulary.items()
-        }
-        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.second_bytes = [
-            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
+        vocabulary = self.first.vocabulary()
+        octets = [b""] * (max(vocabulary.values()) + 1)
+        for t, i in vocabulary.items():
+            octets[i] = bytes(octet[c] for c in t) if all(c in octet for c in t) else t.encode()
+        self.a = Spelling(octets)
+        pieces = self.second.pieces()
+        self.b = Spelling([bytes([int(p[3:5], 16)]) if is_byte else p.replace("▁", " ").encode() for p, is_byte in pieces])
+        # Ids as a digest writes them: inside a group, and where its first or second tokens end.
+        sizes = (len(octets), ","), (len(octets), "|"), (len(pieces), ","), (len(pieces), ";")
+        self.names = Spelling([f"{i}{sign}".encode() for n, sign in sizes for i in range(n)])
         joined = re.compile("[^▁]▁")
-        self.separable = is_byte_level(json.loads(first.data)) and not any(map(joined.search, pieces))
-        self.known: dict[str, tuple | None] = {}
-
-    def stretches(self, text: str):
-        """Lists of stretches that together make up the text, cut where no token can cross."""
-        if not self.separable:
-            yield [text]
-            return
+        self.separable = is_byte_level(json.loads(first.data)) and not any(joined.search(p) for p, _ in pieces)
+        self.known: dict[str, tuple] = {}
+
+    def blocks(self, text: str):
+        """Parts that together make up the text, cut where no token can cross."""
         start = 0
         while start < len(text):
-            cut = CUT.search(text, start + BLOCK)
+            cut = CUT.search(text, start + BLOCK) if self.separable else None
             end = cut.start() if cut else len(text)
-            yield CUT.split(text[start:end])
+            yield text[start:end]
             start = end
 
     def document(self, text: str | None) -> tuple:
@@ -83,89 +94,75 @@ class Aligner:
         """
         if not text:
             return NOTHING
-        digest, sizes, pairs, links = hashlib.sha256(), np.zeros(4, np.int64), [], []
-        for block in self.stretches(" " + text):
-            known = self._look_up(block)
-            if None in known.values():
+        if text in self.known:
+            return self.known[text]
+        found = self._align(text)
+        if len(text) <= LONGEST_CACHED:
+            if len(self.known) >= CACHED:
+                self.known = {}
+            self.known[text] = found
+        return found
+
+    def _align(self, text: str) -> tuple:
+        digest, sizes, pairs, links = hashlib.sha256(), np.zeros(3, np.int64), [], []
+        for block in self.blocks(" " + text):
+            octets = np.frombuffer(block.encode(), np.uint8)
+            # The second tokenizer adds the space before a text itself.
+            a, b = self.first.ids(block).astype(np.int64), self.second.ids(block[1:]).astype(np.int64)
+            if not (np.array_equal(self.a.joined(a), octets) and np.array_equal(self.b.joined(b), octets)):
                 return NOTHING
-            aligned = [known[s] for s in block]
-            digest.update((";" if sizes[0] else "").encode() + ";".join([a[1] for a in aligned]).encode())
-            sizes += np.array([a[0] for a in aligned]).sum(axis=0)
-            once = [(known[s], n) for s, n in Counter(block).items()]
-            keys, numbers = _totals(np.concatenate([a[2] for a, _ in once]), np.concatenate([a[3] * n for a, n in once]))
+            n_a, n_b = group_sizes(self.a.ends(a), self.b.ends(b))
+            digest.update((b";" if sizes[0] else b"") + self._written(a, b, n_a, n_b))
+            sizes += (len(a), len(b), len(n_a))
+            keys, numbers = linked(a, b, n_a, n_b)
             pairs.append(keys)
             links.append(numbers)
         if len(pairs) > 1:
-            pairs, links = _totals(np.concatenate(pairs), np.concatenate(links))
-        else:
-            pairs, links = pairs[0], links[0]
-        return (*sizes.tolist(), digest.hexdigest(), pairs, links)
-
-    def _look_up(self, stretches: list[str]) -> dict[str, tuple | None]:
-        """Alignment of every distinct stretch, remembering the short ones."""
-        distinct = set(stretches)
-        new = [s for s in distinct if s not in self.known]
-        found = {s: self.known[s] for s in distinct if s in self.known}
-        if new:
-            # The second tokenizer adds the space before a text itself.
-            second = self.second.encode([s[1:] for s in new], return_type="offset_mapping", num_threads=1)
-            for s, a, b in zip(new, self.first.encode_batch(new, add_special_tokens=False), second):
-                found[s] = self._align(s, a.ids, a.offsets, b["ids"], b["offsets"])
-            if len(self.known) + len(new) > CACHED:
-                self.known = {}
-            self.known.update((s, found[s]) for s in new if len(s) <= LONGEST_CACHED)
-        return found
-
-    def _align(self, text: str, a: list[int], a_spans: list, b: list[int], b_spans: list) -> tuple | None:
-        octets = text.encode()
-        if any(b"".join(map(x.__getitem__, ids)) != octets for x, ids in ((self.first_bytes, a), (self.second_bytes, b))):
-            return None
-        groups = coarse_groups(a_spans, b_spans)
-        if len(octets) > len(text):
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            groups = [g for c in groups for g in refined(c, a_bytes, b_bytes)]
-        counted: dict[int, int] = {}
-        names = []
-        for i, k, j, m in groups:
-            if k - i == 1 and m - j == 1:
-                names.append(f"{a[i]}|{b[j]}")
-                pair = a[i] << 32 | b[j]
-                counted[pair] = counted.get(pair, 0) + 1
-                continue
-            names.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            others = Counter(b[j:m]).items() if m - j > 1 else ((b[j], 1),)
-            for x, n in Counter(a[i:k]).items() if k - i > 1 else ((a[i], 1),):
-                for y, o in others:
-                    pair = x << 32 | y
-                    counted[pair] = counted.get(pair, 0) + n * o
-        pairs, links = np.array([list(counted), list(counted.values())], np.int64)
-        return (len(a), len(b), len(groups), sum(counted.values())), ";".join(names), pairs, links
-
-
-def coarse_groups(a_spans: list[tuple[int, int]], b_spans: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Groups ``(first token, end; first token, end)`` between character positions where both end.
-
-    In byte-level spans, tokens that share a character overlap, so only one that the
-    next token doesn't reach back into ends at a character.  In SentencePiece spans,
-    which lack the space before the text, bytes of a character are empty but for the
-    last one, so the first token to reach a position ends there.
-    """
-    starts = [s for s, _ in a_spans[1:]] + [a_spans[-1][1]]
-    a_ends = {e: i + 1 for i, ((_, e), s) in enumerate(zip(a_spans, starts)) if s >= e}
-    b_ends: dict[int, int] = {}
-    for j, (_, e) in enumerate(b_spans):
-        b_ends.setdefault(e + 1, j + 1)
-    cuts = [(0, 0)] + [(i, b_ends[e]) for e, i in a_ends.items() if e in b_ends]
-    return [(i, k, j, m) for (i, j), (k, m) in zip(cuts, cuts[1:])]
-
-
-def refined(group: tuple[int, int, int, int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[int, int, int, int]]:
-    """Cut a group wherever tokens of both end at the same byte."""
-    i, k, j, m = group
-    b_ends = {end: j + n for n, end in enumerate(accumulate(map(len, b_bytes[j:m])), 1)}
-    ends = enumerate(accumulate(map(len, a_bytes[i:k])), 1)
-    cuts = [(i, j)] + [(i + n, b_ends[end]) for n, end in ends if end in b_ends]
-    return [(i, k, j, m) for (i, j), (k, m) in zip(cuts, cuts[1:])]
+            keys, numbers = _totals(np.concatenate(pairs), np.concatenate(links))
+        return (*sizes.tolist(), int(numbers.sum()), digest.hexdigest(), keys, numbers)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> bytes:
+        """The groups as text: ``1,2|3;4|5,6``."""
+        # A group's second tokens follow its first ones.
+        a_cuts, b_cuts = np.cumsum(n_a), np.cumsum(n_b)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(b_cuts - n_b, n_a)] = a
+        order[np.arange(len(b)) + np.repeat(a_cuts, n_b)] = b + 2 * len(self.a.lengths)
+        order[a_cuts + b_cuts - n_b - 1] += len(self.a.lengths)
+        order[a_cuts + b_cuts - 1] += len(self.b.lengths)
+        return self.names.joined(order)[:-1].tobytes()
+
+
+def group_sizes(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of each kind in the groups between places where tokens of both end."""
+    at = np.searchsorted(b_ends, a_ends)
+    both = b_ends[at] == a_ends
+    a_cuts, b_cuts = np.flatnonzero(both) + 1, at[both] + 1
+    a_cuts[1:] -= a_cuts[:-1].copy()
+    b_cuts[1:] -= b_cuts[:-1].copy()
+    return a_cuts, b_cuts
+
+
+def linked(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs ``a << 32 | b`` of tokens that share a group, and how often each is linked."""
+    single = (n_a == 1) & (n_b == 1)
+    ones = a[np.repeat(single, n_a)] << 32 | b[np.repeat(single, n_b)]
+    if single.all():
+        return _totals(ones, np.ones(len(ones), np.int64))
+
+    def of_groups(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct tokens of each larger group: the group, the token, its number."""
+        group = np.repeat(np.flatnonzero(~single), sizes[~single])
+        keys, numbers = _totals(group << 32 | ids[np.repeat(~single, sizes)], np.ones(len(group), np.int64))
+        return keys >> 32, keys & 0xFFFFFFFF, numbers
+
+    (a_group, x, x_times), (b_group, y, y_times) = of_groups(a, n_a), of_groups(b, n_b)
+    first = np.searchsorted(b_group, a_group)
+    partners = np.searchsorted(b_group, a_group, side="right") - first
+    i = np.repeat(np.arange(len(x)), partners)
+    j = np.arange(len(i)) + np.repeat(first - np.cumsum(partners) + partners, partners)
+    keys, numbers = np.append(ones, x[i] << 32 | y[j]), np.append(np.ones(len(ones), np.int64), x_times[i] * y_times[j])
+    return _totals(keys, numbers)
 
 
 def _totals(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

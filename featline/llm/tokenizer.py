@@ -48,6 +48,10 @@ class SentencePieceEncoder:
     def ids(self, text: str | None) -> np.ndarray:
         return np.array(self._model.encode(text or "", num_threads=1), np.uint32)
 
+    def pieces(self) -> list[tuple[str, bool]]:
+        """Every token by id, and whether it stands for a single byte."""
+        return [(self._model.id_to_piece(i), self._model.is_byte(i)) for i in range(self._model.get_piece_size())]
+
 
 class JsonEncoder:
     """Ids of a text by a ``.json`` file, without added special tokens.
@@ -55,14 +59,16 @@ class JsonEncoder:
     The ``tokenizers`` library defines the ids.  For plain byte-level BPE files
     ``tiktoken`` gives the same ones about five times as fast; it takes the texts
     without special tokens' strings or uncommon characters.  It gives up on very long
-    runs of white space, which then go to ``tokenizers`` as well.
+    runs of white space, which then go to ``tokenizers`` as well.  ``special_as_text``
+    reads special tokens' strings inside texts as ordinary text.
     """
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._model = Tokenizer.from_buffer(data)
+        self._model.encode_special_tokens = special_as_text
         spec = json.loads(data)
         self._special = [t["content"] for t in spec.get("added_tokens") or ()]
         self._fast = _byte_level(spec)
@@ -76,6 +82,10 @@ class JsonEncoder:
                 pass
         return np.array(self._model.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def vocabulary(self) -> dict[str, int]:
+        """Every token's id, special ones too."""
+        return self._model.get_vocab(with_added_tokens=True)
+
 
 def byte_of_character() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -85,3 +86,16 @@ def test_long_texts_and_a_full_cache_change_nothing(monkeypatch):
     monkeypatch.setattr("featline.llm.token_alignment.CACHED", 10)
     cut = Aligner(*files()).document(text)
     assert cut[:5] == whole[:5] and all((x == y).all() for x, y in zip(cut[5:], whole[5:]))
+
+
+def test_memory_does_not_grow_with_the_words_seen():
+    aligner = Aligner(*files())
+    aligner.document("warm up")
+    held = []
+    for part in range(2):
+        tracemalloc.start()
+        for i in range(60):
+            aligner.document(" ".join(f"w{part}x{i}y{n}" for n in range(1000)))
+        held.append(tracemalloc.get_traced_memory()[0])
+        tracemalloc.stop()
+    assert max(held) < 1_000_000
