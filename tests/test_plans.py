@@ -1,7 +1,12 @@
 """Shape of the physical plans: one scan of the facts however many features, no Python UDF."""
 
+import re
+
+import pytest
+
 from featline.operators.engine import point_in_time_features
 from featline.operators.spec import FeatureSpec
+from featline.plans import orders
 from featline.sources.tables import fact_log, label_spine
 
 
@@ -42,6 +47,13 @@ def test_only_facts_on_label_and_start_days_are_sorted(spark, odd):
     assert len(semi) == 1 and windows and max(windows) < semi[0]
 
 
+@pytest.mark.parametrize("job", [orders.customer_order_features])
+def test_labels_times_months_are_never_broadcast(spark, odd, job):
+    joins = re.findall(r"(\w+Join) \[entity#\w+, _(day|month)#\w+\]", _plan(job(spark, odd)))
+    assert {key for _, key in joins} == {"day", "month"}
+    assert {kind for kind, _ in joins} == {"SortMergeJoin"}
+
+
 def test_order_by_label_sorts_once_at_the_end(spark, odd):
     from featline.plans.steps import order_by_label
 
