@@ -5,6 +5,7 @@ to every shard.  Those numbers follow a multivariate hypergeometric law.  They a
 drawn first, as a matrix of blocks and shards, so that every shard gets exactly its
 share of rows.  Then each block orders its rows at random and deals them out by its
 row of the matrix, and each shard orders what it has received at random once more.
+All this is done with the rows' keys; then every whole text moves once, to its place.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ def shard_documents(
     """Give every row a shard from 0 on and a slot in it, both uniformly at random.
 
     Shards differ in size by one row at most, and their slots have no gaps.  Returns
-    ``id``, ``size`` (bytes of the text plus 16), ``text_crc32``, ``shard`` and
-    ``slot`` for every row; a null text has no bytes.  Rows that are equal in id and
-    text are placed like any others.  An empty table gives an empty result.
+    the whole documents as ``id`` and ``text``, with ``size`` (bytes of the text plus
+    16), ``text_crc32``, ``shard`` and ``slot``; a null text has no bytes.  Rows that are
+    equal in id and text are placed like any others.  An empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
-            (F.octet_length(text) + 16).cast("long").alias("size"),
-            F.crc32(text).alias("text_crc32"),
+            F.col(text_col).alias("text"),
+            *_measures(F.col(text_col)),
             (F.spark_partition_id() % MAX_BLOCKS).alias("block"),
         ),
         "rows-to-shard",
@@ -49,11 +50,18 @@ def shard_documents(
     )
     in_block = Window.partitionBy("block").orderBy(_draw(seed, 1), "id", "text_crc32", "size")
     dealt = (
-        rows.withColumn("turn", F.row_number().over(in_block))
+        rows.drop("text").withColumn("turn", F.row_number().over(in_block))
         .join(F.broadcast(ends), (rows.block == ends.block) & F.col("turn").between(F.col("first"), F.col("last")))
-        .select("id", "size", "text_crc32", "shard", _draw(seed, 2).alias("draw"))
+        .select("row", "id", "size", "text_crc32", "shard", _draw(seed, 2).alias("draw"))
     )
-    return _numbered(stored(dealt.withColumn("part", F.pmod("draw", F.lit(SHARD_PARTS))), "dealt-rows"))
+    places = _numbered(stored(dealt.withColumn("part", F.pmod("draw", F.lit(SHARD_PARTS))), "dealt-rows"))
+    placed = rows.select("row", "id", "text").join(places.hint("merge"), "row")
+    return placed.select("id", "text", *_measures(F.col("text")), "shard", "slot")
+
+
+def _measures(text: Column) -> list[Column]:
+    text = F.coalesce(text, F.lit(""))
+    return [(F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
 
 
 def communication_matrix(counts: dict[int, int], shards: int, rng: random.Random) -> dict[int, list[int]]:
@@ -123,5 +131,5 @@ def _numbered(dealt: DataFrame) -> DataFrame:
     in_part = Window.partitionBy("shard", "part").orderBy("draw", "id", "text_crc32", "size")
     numbered = dealt.withColumn("turn", F.row_number().over(in_part))
     return numbered.join(F.broadcast(before), ["shard", "part"]).select(
-        "id", "size", "text_crc32", "shard", (F.col("before") + F.col("turn") - 1).alias("slot")
+        "row", "shard", (F.col("before") + F.col("turn") - 1).alias("slot")
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 from featline.llm.mixing import mix_sources
 from featline.llm.sharding import communication_matrix, hypergeometric, shard_documents
@@ -89,6 +90,14 @@ def test_shards_are_even_and_without_gaps(spark):
     assert sorted(r.slot for r in shard_documents(docs.limit(2), 5).collect()) == [0, 0]
 
 
+def test_shards_hold_whole_documents(spark):
+    rows = [(i % 50, f"line {i % 70}\n" * (i % 9)) for i in range(300)] + [(None, "x"), (7, None), (7, None), (8, "")]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 4).collect()
+    assert Counter((r.id, r.text) for r in placed) == Counter(rows)
+    assert all(r.text_crc32 == crc32((r.text or "").encode()) for r in placed)
+    assert len({(r.shard, r.slot) for r in placed}) == len(rows)
+
+
 def test_matrix_rows_and_columns_add_up():
     counts = {0: 50, 1: 0, 4: 333, 9: 7}
     matrix = communication_matrix(counts, 8, random.Random(1))
