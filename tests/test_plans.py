@@ -6,7 +6,7 @@ import pytest
 
 from featline.operators.engine import point_in_time_features
 from featline.operators.spec import FeatureSpec
-from featline.plans import orders
+from featline.plans import ingest, orders
 from featline.sources.tables import fact_log, label_spine
 
 
@@ -47,11 +47,28 @@ def test_only_facts_on_label_and_start_days_are_sorted(spark, odd):
     assert len(semi) == 1 and windows and max(windows) < semi[0]
 
 
+def _label_joins(df):
+    """How labels meet the facts of their days and months."""
+    return set(re.findall(r"(\w+Join) \[entity#\w+, _(day|month)#\w+\]", _plan(df)))
+
+
 @pytest.mark.parametrize("job", [orders.customer_order_features])
 def test_labels_times_months_are_never_broadcast(spark, odd, job):
-    joins = re.findall(r"(\w+Join) \[entity#\w+, _(day|month)#\w+\]", _plan(job(spark, odd)))
-    assert {key for _, key in joins} == {"day", "month"}
-    assert {kind for kind, _ in joins} == {"SortMergeJoin"}
+    assert _label_joins(job(spark, odd)) == {("SortMergeJoin", "day"), ("SortMergeJoin", "month")}
+
+
+@pytest.mark.parametrize("job", [ingest.feature_job])
+def test_written_features_never_broadcast_labels_times_months(spark, odd, job, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def stop(df, path):
+        raise Written(df)
+
+    monkeypatch.setattr(ingest, "write_table", stop)
+    with pytest.raises(Written) as written:
+        job(spark, odd)
+    assert _label_joins(written.value.args[0]) == {("SortMergeJoin", "day"), ("SortMergeJoin", "month")}
 
 
 def test_order_by_label_sorts_once_at_the_end(spark, odd):
