@@ -6,7 +6,7 @@ import pytest
 
 from featline.operators.engine import point_in_time_features
 from featline.operators.spec import FeatureSpec
-from featline.plans import ingest, orders
+from featline.plans import ingest, orders, portfolio
 from featline.sources.tables import fact_log, label_spine
 
 
@@ -52,7 +52,7 @@ def _label_joins(df):
     return set(re.findall(r"(\w+Join) \[entity#\w+, _(day|month)#\w+\]", _plan(df)))
 
 
-@pytest.mark.parametrize("job", [orders.customer_order_features])
+@pytest.mark.parametrize("job", [orders.customer_order_features, portfolio.time_weighted_features])
 def test_labels_times_months_are_never_broadcast(spark, odd, job):
     assert _label_joins(job(spark, odd)) == {("SortMergeJoin", "day"), ("SortMergeJoin", "month")}
 
