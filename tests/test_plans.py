@@ -57,7 +57,7 @@ def test_labels_times_months_are_never_broadcast(spark, odd, job):
     assert _label_joins(job(spark, odd)) == {("SortMergeJoin", "day"), ("SortMergeJoin", "month")}
 
 
-@pytest.mark.parametrize("job", [ingest.feature_job])
+@pytest.mark.parametrize("job", [ingest.feature_job, ingest.config_feature_job])
 def test_written_features_never_broadcast_labels_times_months(spark, odd, job, monkeypatch):
     class Written(Exception):
         pass
