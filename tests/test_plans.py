@@ -52,7 +52,9 @@ def _label_joins(df):
     return set(re.findall(r"(\w+Join) \[entity#\w+, _(day|month)#\w+\]", _plan(df)))
 
 
-@pytest.mark.parametrize("job", [orders.customer_order_features, portfolio.time_weighted_features])
+@pytest.mark.parametrize(
+    "job", [orders.customer_order_features, orders.customer_order_categorical_features, portfolio.time_weighted_features]
+)
 def test_labels_times_months_are_never_broadcast(spark, odd, job):
     assert _label_joins(job(spark, odd)) == {("SortMergeJoin", "day"), ("SortMergeJoin", "month")}
 
