@@ -1,0 +1,24 @@
+"""How much a label's windows take from a busy account."""
+
+from pyspark.sql import functions as F
+
+from featline.operators import engine
+from featline.operators.spec import CONTINUOUS, FeatureSpec
+
+from helpers import facts_df, labels_df
+
+
+def daily_facts(spark):
+    return facts_df(spark, [("busy", "n", str(d * 7 % 11), f"2023-{m:02d}-{d:02d} 10:00:00", m * 100 + d) for m in range(1, 7) for d in range(1, 29)])
+
+
+def test_a_busy_account_gives_one_piece_per_month_and_window(spark, monkeypatch):
+    taken = []
+    pieces = engine._label_pieces
+    monkeypatch.setattr(engine, "_label_pieces", lambda *a: taken.append(pieces(*a)) or taken[-1])
+    spec = FeatureSpec.cross({"n": CONTINUOUS}, ["sum"], [1, 3])
+    labels = labels_df(spark, [(1, "busy", "2023-06-15 12:00:00")])
+    row = engine.point_in_time_features(labels, daily_facts(spark), spec).first()
+    # Parts of three days, the label's month, two whole months and two months that windows enter.
+    assert taken[0][0].agg(F.sum(F.size("_ps"))).first()[0] <= 8
+    assert row["n_sum_1"] == sum(d * 7 % 11 for d in [*range(16, 29), *range(1, 16)])
