@@ -86,3 +86,28 @@ def test_bounded_windows_month_keyed_pairs_equal_sweep(spark, odd):
         tombstones={"channel": "NA"},
     )
     assert compare(spark, label_spine(spark, odd), fact_log(spark, odd), spec) == []
+
+
+def test_labels_of_one_day_share_the_merge_of_whole_days(spark, monkeypatch):
+    from featline.operators import engine
+
+    seen = {}
+
+    def month_pieces(keys, *rest, plain=engine._month_pieces):
+        seen["label days"] = keys.count()
+        return plain(keys, *rest)
+
+    def day_sweep(*args, plain=engine._day_sweep):
+        edges, days = plain(*args)
+        seen["edges"] = edges.count()
+        return edges, days
+
+    monkeypatch.setattr(engine, "_month_pieces", month_pieces)
+    monkeypatch.setattr(engine, "_day_sweep", day_sweep)
+    facts = [("a", "balance", str(d), f"2023-0{m}-{d:02d} 10:00:00", m * 100 + d) for m in range(1, 6) for d in range(1, 20, 3)]
+    labels = [(i, "a", f"2023-05-{day} {i % 24:02d}:30:00") for i, day in enumerate(["16"] * 24 + ["31"] * 24)]
+    spec = FeatureSpec.cross({"balance": CONTINUOUS}, ["count", "sum", "stddev", "num_flips"], [1, 3])
+    assert compare(spark, labels_df(spark, labels), facts_df(spark, facts), spec) == []
+    # Of the boundaries, only those after (for a window's start: before) a fact of their day have anything to merge:
+    # 14 labels on 16 May, and 10 starts of each of their two windows.
+    assert seen == {"label days": 2, "edges": 14 + 2 * 10}
