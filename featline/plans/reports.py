@@ -54,7 +54,9 @@ def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flagship = facts.where(F.col("attribute").isin(list(FLAGSHIP_ATTRIBUTES)))
     trained = point_in_time_features(spine, facts, spec).select("entity", "label_time", *names)
     concerned = labels_before_arrival(spine, flagship, max(FLAGSHIP_WINDOWS))
-    served = point_in_time_features(concerned, flagship, spec, strategy="pairs", arrival="ingested_at")
+    # The labels concerned are read several times, so they are stored.
+    concerned = read_back(spark, write_table(concerned, job_output_path(spark, "labels_before_arrival", data_dir)), concerned)
+    served = point_in_time_features(concerned, flagship, spec, arrival="ingested_at")
     served = served.select("entity", "label_time", F.struct(*names).alias("_served"))
     both = trained.join(served, ["entity", "label_time"], "left")
     totals = [F.count(F.lit(1)).alias("n_labels")]

@@ -111,3 +111,23 @@ def test_labels_of_one_day_share_the_merge_of_whole_days(spark, monkeypatch):
     # Of the boundaries, only those after (for a window's start: before) a fact of their day have anything to merge:
     # 14 labels on 16 May, and 10 starts of each of their two windows.
     assert seen == {"label days": 2, "edges": 14 + 2 * 10}
+
+
+def test_arrived_facts_swept_equal_pairs(spark):
+    rnd = random.Random(5)
+    facts, labels = _random_rows(4)
+    late = [0, 0, 3, 3600, 86400, 9 * 86400, 29 * 86400, 31 * 86400, 31 * 86400 + 7200, 60 * 86400, -3600]
+    facts = facts_df(spark, facts * 3)
+    delay = F.element_at(F.array(*[F.lit(s) for s in late]), (F.pmod(F.xxhash64("seq"), F.lit(len(late))) + 1).cast("int"))
+    facts = facts.withColumn("there", F.when(F.col("seq") % 13 > 0, F.col("fact_time") + F.make_dt_interval(secs=delay)))
+    aggregates = ["count", "sum", "min", "max", "stddev", "last"]
+    windows = [Window(1), Window(2), Window(7, "day"), Window(31, "day")]
+    kinds = {"balance": CONTINUOUS, "channel": CATEGORICAL}
+    spec = FeatureSpec([Feature(f"{a}_{g}_{w.suffix}", a, g, w, k) for a, k in kinds.items() for w in windows for g in aggregates])
+    # Labels in the middle of days meet facts that arrive on the label's day and lie on the window's first.
+    labels += [(2000 + i, rnd.choice("abc"), f"2020-{rnd.randint(2, 8):02d}-{rnd.randint(1, 28):02d} {rnd.choice([0, 5, 6, 16, 17])}:00:00") for i in range(300)]
+    found = [
+        point_in_time_features(labels_df(spark, labels), facts, spec, strategy=s, arrival="there").toPandas() for s in ("sweep", "pairs")
+    ]
+    assert found[0][f"balance_count_{Window(1).suffix}"].sum() > 0
+    assert frames_differences(*found, ["label_id"], rel=1e-7, abs_=1e-6) == []
