@@ -121,6 +121,8 @@ def time_weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     facts = fact_log(spark, data_dir).where(F.col("attribute") == "balance").withColumn("value", numeric_value("value"))
     held = value_history(facts.where(F.col("value").isNotNull()))
+    # Both sets of features read the history several times, so it is stored.
+    held = read_back(spark, write_table(held, job_output_path(spark, "balance_history", data_dir)), held)
     days = days_between("valid_from", "valid_to")
     ended = held.where(F.col("valid_to").isNotNull())
     stretch = F.struct("valid_from", F.col("value").alias("x"))

@@ -49,3 +49,11 @@ def test_balances_weigh_as_long_as_they_were_held(spark, tmp_path):
     assert a.held_days_1 == 31 and math.isclose(a.balance_avg_1, (11 * 10 + 20 * 40) / 31)
     assert a.held_days_18 == 150 and math.isclose(a.balance_avg_18, (130 * 10 + 20 * 40) / 150)
     assert b.balance_avg_6 is None and b.held_days_6 == 0
+
+
+def test_balance_history_is_computed_once(spark, tmp_path):
+    facts = [("a", "balance", "5", "2023-05-02 00:00:00", "2023-05-02 01:00:00")]
+    out = time_weighted_features(spark, small_tables(spark, tmp_path, facts, [("a", "2023-05-20 00:00:00", 0)]))
+    assert [r.held_days_1 for r in out.collect()] == [18.0]
+    # The features read the stored history, not the fact log again.
+    assert not [path for path in out.inputFiles() if "/facts.parquet/" in path]
